@@ -112,3 +112,15 @@ def contains_pattern(text: Column | str, pattern: Column | str | None) -> Column
         t.isNotNull() & pattern.isNotNull(),
         F.regexp_like(t, F.concat(F.lit("(?Ud)"), pattern)).cast("long"),
     )
+
+
+def _pickle_by_value() -> None:
+    """Ship this module's UDF code with each job, so Python workers need not import the package."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_pickle_by_value()
