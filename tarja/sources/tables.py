@@ -9,36 +9,129 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DateType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
+
+S, D, DT, TS, I, L, B = (
+    StringType(),
+    DoubleType(),
+    DateType(),
+    TimestampType(),
+    IntegerType(),
+    LongType(),
+    BooleanType(),
+)
+
+
+def _schema(*fields: tuple[str, DataType]) -> StructType:
+    return StructType([StructField(name, dtype, True) for name, dtype in fields])
+
 
-TRANSCRIPTS = StructType.fromDDL(
-    "id_unico string, file string, prob_1 double, time_speaker double, locutor string, text string, "
-    "P_DATE date, time_speaker_hour string, interlocutor string, date_time timestamp, message_order int, "
-    "P_YEAR int, P_MONTH int, P_DAY int, client_name string"
+TRANSCRIPTS = _schema(
+    ("id_unico", S),
+    ("file", S),
+    ("prob_1", D),
+    ("time_speaker", D),
+    ("locutor", S),
+    ("text", S),
+    ("P_DATE", DT),
+    ("time_speaker_hour", S),
+    ("interlocutor", S),
+    ("date_time", TS),
+    ("message_order", I),
+    ("P_YEAR", I),
+    ("P_MONTH", I),
+    ("P_DAY", I),
+    ("client_name", S),
+)
+RECORDINGS = _schema(
+    ("file", S),
+    ("caller_id", L),
+    ("agent", S),
+    ("queue", S),
+    ("channel", S),
+    ("started_at", TS),
+    ("duration_s", D),
+    ("uploaded_at", TS),
+)
+CALLERS = _schema(
+    ("caller_id", L),
+    ("full_name", S),
+    ("cpf", S),
+    ("rg", S),
+    ("phone", S),
+    ("email", S),
+    ("cep", S),
+    ("street", S),
+    ("plate", S),
+    ("birth_date", DT),
+    ("notes", S),
+    ("updated_at", TS),
+)
+SENTENCES = _schema(
+    ("indices_id", S),
+    ("frase_original", S),
+    ("frases_comparativas", S),
+)
+NAME_FREQUENCIES = _schema(
+    ("first_name", S),
+    ("frequency_total", L),
+)
+NOISE_WORDS = _schema(
+    ("word_id", L),
+    ("word", S),
+    ("lang", S),
+    ("list_name", S),
+    ("added_at", TS),
+)
+FLAG_RULES = _schema(
+    ("rule_id", L),
+    ("pattern", S),
+    ("topic", S),
+    ("enabled", B),
 )
-RECORDINGS = StructType.fromDDL(
-    "file string, caller_id bigint, agent string, queue string, channel string, started_at timestamp, "
-    "duration_s double, uploaded_at timestamp"
+RECIPES = _schema(
+    ("recipe_id", L),
+    ("name", S),
+    ("body", S),
+    ("created_at", TS),
+    ("author", S),
 )
-CALLERS = StructType.fromDDL(
-    "caller_id bigint, full_name string, cpf string, rg string, phone string, email string, cep string, "
-    "street string, plate string, birth_date date, notes string, updated_at timestamp"
+DOCUMENTS = _schema(
+    ("doc_id", L),
+    ("text", S),
+    ("lang", S),
+    ("source", S),
+    ("n_chars", L),
 )
-SENTENCES = StructType.fromDDL("indices_id string, frase_original string, frases_comparativas string")
-NAME_FREQUENCIES = StructType.fromDDL("first_name string, frequency_total bigint")
-NOISE_WORDS = StructType.fromDDL(
-    "word_id bigint, word string, lang string, list_name string, added_at timestamp"
+CONVERSATIONS = _schema(
+    ("conv_id", L),
+    ("turn", L),
+    ("role", S),
+    ("text", S),
 )
-FLAG_RULES = StructType.fromDDL("rule_id bigint, pattern string, topic string, enabled boolean")
-RECIPES = StructType.fromDDL(
-    "recipe_id bigint, name string, body string, created_at timestamp, author string"
+CUSTOMER = _schema(
+    ("c_custkey", L),
+    ("c_name", S),
+    ("c_nationkey", I),
+    ("c_acctbal", D),
+    ("c_mktsegment", S),
 )
-DOCUMENTS = StructType.fromDDL("doc_id bigint, text string, lang string, source string, n_chars bigint")
-CONVERSATIONS = StructType.fromDDL("conv_id bigint, turn bigint, role string, text string")
-CUSTOMER = StructType.fromDDL(
-    "c_custkey bigint, c_name string, c_nationkey int, c_acctbal double, c_mktsegment string"
+PAGES = _schema(
+    ("page_id", L),
+    ("url", S),
+    ("html", S),
 )
-PAGES = StructType.fromDDL("page_id bigint, url string, html string")
 
 SCHEMAS: dict[str, StructType] = {
     "transcripts": TRANSCRIPTS,
