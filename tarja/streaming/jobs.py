@@ -59,10 +59,19 @@ def start_anonymizer(
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
-    """Start the streaming anonymizer appending Parquet files to ``sink``."""
+    """Start the streaming anonymizer appending Parquet files to ``sink``.
+
+    ``partitions`` spreads each micro-batch over that many tasks before the
+    masking, for sources whose files are few and large; many small files need
+    no redistribution.
+    """
     pattern = fixed_name_pattern(build_name_dictionary(spark, top_name_list(frequencies, 4000)))
-    out = anonymize_stream(transcript_stream(spark, source, max_files_per_trigger), pattern)
+    stream = transcript_stream(spark, source, max_files_per_trigger)
+    if partitions:
+        stream = stream.repartition(partitions)
+    out = anonymize_stream(stream, pattern)
     writer = out.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start(sink)
@@ -158,7 +167,14 @@ def stream_anonymize_transcripts(spark: SparkSession, base_dir: str) -> DataFram
     root = _work(spark, "stream_anonymize_transcripts")
     sink = os.path.join(root, "sink")
     freq = read_name_frequencies(spark, table_path(base_dir, "name_frequencies"))
-    q = start_anonymizer(spark, _source(spark, base_dir), freq, sink, os.path.join(root, "checkpoint"))
+    q = start_anonymizer(
+        spark,
+        _source(spark, base_dir),
+        freq,
+        sink,
+        os.path.join(root, "checkpoint"),
+        partitions=spark.sparkContext.defaultParallelism,
+    )
     q.awaitTermination()
     return spark.read.schema(
         anonymize_stream(transcript_stream(spark, _source(spark, base_dir)), None).schema
