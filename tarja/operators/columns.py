@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 DATE_PART_COLUMNS = ("P_YEAR", "P_MONTH", "P_DAY")
 
@@ -52,3 +53,17 @@ def preview(df: DataFrame, order_by: list[str] | None = None, limit: int = 20) -
     if order_by:
         df = df.orderBy(*order_by)
     return df.limit(limit)
+
+
+def global_rank(df: DataFrame, order: list, name: str) -> DataFrame:
+    """``df`` with a 1-based position column ``name`` in the total order ``order``.
+
+    The rows are range-partitioned and sorted by Spark; each sorted partition is
+    then numbered from an offset that Spark derives from the partition sizes, so
+    no task ever holds more than its own partition. The order should be total
+    (break ties) for positions to be repeatable.
+    """
+    ordered = df.orderBy(*order)
+    schema = StructType(list(ordered.schema.fields) + [StructField(name, LongType(), False)])
+    ranked = ordered.rdd.zipWithIndex().map(lambda pair: (*pair[0], pair[1] + 1))
+    return df.sparkSession.createDataFrame(ranked, schema)

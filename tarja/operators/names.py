@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tarja.functions.keywords import NAME_PLACEHOLDER, keyword_matches, keyword_pattern, replace_keywords
 from tarja.functions.text import ascii_lower, fold_accents, trim_white_space
+from tarja.operators.columns import global_rank
 
 DEFAULT_MAX_PATTERN_ENTRIES = 50_000
 
@@ -59,12 +60,9 @@ def top_names(frequencies: DataFrame, k: int | None = None) -> DataFrame:
             "first_name",
             "frequency_total",
         )
-    # Whole list: a global sort, then offsets per sorted partition; no single-task window.
-    srt = ordered.orderBy(*_by_frequency())
-    ranked = srt.rdd.zipWithIndex().map(lambda pair: (pair[1] + 1, pair[0][0], pair[0][1]))
-    return frequencies.sparkSession.createDataFrame(
-        ranked, "rank long, first_name string, frequency_total bigint"
-    ).select(F.col("rank").cast("int"), "first_name", "frequency_total")
+    # Whole list: a distributed global rank, never a single-task window.
+    ranked = global_rank(ordered, _by_frequency(), "rank")
+    return ranked.select(F.col("rank").cast("int").alias("rank"), "first_name", "frequency_total")
 
 
 def top_name_list(frequencies: DataFrame, k: int | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarja.functions import rules
+from tarja.functions.language import detect_language, detection_confidence
 from tarja.functions.text import fold_accents, is_not_empty, remove_words
 from tarja.operators import flags, noise
 from tarja.operators.columns import lowercase_columns, preview, select_export_columns, table_shape
@@ -255,3 +256,14 @@ WITH f AS (SELECT word, min(added_at) AS first_added FROM noise_words
            WHERE lang = 'pt' AND word IS NOT NULL AND word <> '' GROUP BY word)
 SELECT word, first_added, CAST(row_number() OVER (ORDER BY first_added, word) AS INTEGER) AS position FROM f
 """
+
+
+def detect_text_language(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each transcript line with a language label and the share of function words behind it."""
+    df = spread(read_table(spark, base_dir, "transcripts").select("id_unico", "message_order", "text"))
+    return df.select(
+        "id_unico",
+        "message_order",
+        detect_language("text").alias("lang"),
+        detection_confidence("text").alias("confidence"),
+    )
