@@ -41,13 +41,24 @@ def _fold_accents_udf(texts: pd.Series) -> pd.Series:
     return pd.Series([fold_text(t) for t in texts], index=texts.index, dtype=object)
 
 
+def is_ascii(col: Column | str) -> Column:
+    """True when every character is ASCII: UTF-8 then takes one byte per character."""
+    c = _col(col)
+    return F.length(c) == F.octet_length(c)
+
+
 def fold_accents(col: Column | str) -> Column:
     """Strip accents and expand compatibility characters, keeping case.
 
-    Exact Unicode NFKD needs current Unicode tables, which the JVM lacks, so the
-    folding runs in Python on Arrow batches. Null becomes ''.
+    Exact Unicode NFKD needs current Unicode tables, which the JVM lacks, so
+    texts with non-ASCII characters are folded in Python on Arrow batches. ASCII
+    texts are their own NFKD form; they stay on the JVM and reach Python as nulls.
+    Null becomes ''.
     """
-    return _fold_accents_udf(_col(col))
+    c = _col(col)
+    ascii_text = is_ascii(c)
+    folded = _fold_accents_udf(F.when(~ascii_text, c))
+    return F.when(ascii_text, c).otherwise(folded)
 
 
 def ascii_lower(col: Column | str) -> Column:
