@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tarja.functions import rules
 from tarja.functions.text import fold_accents
-from tarja.operators import names
+from tarja.operators import names, tagger
 from tarja.operators.quality import approx_distinct_client_names as approx_distinct
 from tarja.session import spread
 from tarja.sources.tables import read_name_frequencies, read_table, table_path
@@ -140,3 +140,28 @@ LIMIT 4000
 DISTINCT_CLIENT_NAMES_SQL = """
 SELECT DISTINCT lower(client_name) AS name FROM transcripts WHERE client_name IS NOT NULL
 """
+
+
+def name_vocabulary(transcripts: DataFrame, frequencies: DataFrame) -> DataFrame:
+    """Words that are names: the words of harvested client names and every first name, folded and lower-cased."""
+    client_words = client_names(transcripts).select(
+        F.explode(F.regexp_extract_all(F.lower(fold_accents("name")), F.lit("[a-z0-9]+"), F.lit(0))).alias("name")
+    )
+    first_names = frequencies.select(
+        F.explode(F.regexp_extract_all(F.lower(fold_accents("first_name")), F.lit("[a-z0-9]+"), F.lit(0))).alias("name")
+    )
+    return client_words.unionByName(first_names).where(F.length("name") >= 2).distinct()
+
+
+def tagged_person_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Person names found in each transcript line by a tagger trained on the tables themselves.
+
+    The tagger is trained on all transcript text, labelled by the name
+    vocabulary, then applied to every line; it also finds names that no
+    dictionary lists, such as nicknames.
+    """
+    transcripts = spread(read_table(spark, base_dir, "transcripts").select("id_unico", "message_order", "text", "client_name"))
+    vocabulary = name_vocabulary(transcripts, _frequencies(spark, base_dir))
+    folded = transcripts.select("id_unico", "message_order", fold_accents("text").alias("t"))
+    model = tagger.train_name_tagger(folded, vocabulary)
+    return folded.select("id_unico", "message_order", tagger.tag_names("t", model).alias("names"))
