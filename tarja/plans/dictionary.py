@@ -162,6 +162,7 @@ def tagged_person_names(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     transcripts = spread(read_table(spark, base_dir, "transcripts").select("id_unico", "message_order", "text", "client_name"))
     vocabulary = name_vocabulary(transcripts, _frequencies(spark, base_dir))
-    folded = transcripts.select("id_unico", "message_order", fold_accents("text").alias("t"))
+    folded = transcripts.select("id_unico", "message_order", "text", fold_accents("text").alias("t"))
     model = tagger.train_name_tagger(folded, vocabulary)
-    return folded.select("id_unico", "message_order", tagger.tag_names("t", model).alias("names"))
+    names_found = F.when(F.col("text").isNotNull(), tagger.tag_names("t", model))
+    return folded.select("id_unico", "message_order", names_found.alias("names"))
