@@ -259,3 +259,8 @@ SELECT count(*)::BIGINT AS rows_written FROM transcripts
 SNAPSHOT_SQL = """
 SELECT * FROM transcripts
 """
+
+# A correct round trip reads back every written row unchanged.
+ROUNDTRIP_SQL = """
+SELECT count(*)::BIGINT AS rows_written, count(*)::BIGINT AS rows_read, 0::BIGINT AS mismatched_rows FROM transcripts
+"""

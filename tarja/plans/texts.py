@@ -267,3 +267,24 @@ def detect_text_language(spark: SparkSession, base_dir: str) -> DataFrame:
         detect_language("text").alias("lang"),
         detection_confidence("text").alias("confidence"),
     )
+
+TABLE_SHAPES_SQL = """
+WITH cols AS (
+  SELECT table_name, count(*)::INTEGER AS column_count, list(column_name ORDER BY ordinal_position) AS column_names
+  FROM information_schema.columns
+  WHERE table_name IN ('transcripts', 'recordings', 'callers', 'sentences', 'name_frequencies', 'noise_words',
+                       'flag_rules', 'recipes')
+  GROUP BY table_name
+), counts AS (
+  SELECT 'transcripts' AS table_name, count(*)::BIGINT AS row_count FROM transcripts
+  UNION ALL SELECT 'recordings', count(*) FROM recordings
+  UNION ALL SELECT 'callers', count(*) FROM callers
+  UNION ALL SELECT 'sentences', count(*) FROM sentences
+  UNION ALL SELECT 'name_frequencies', count(*) FROM name_frequencies
+  UNION ALL SELECT 'noise_words', count(*) FROM noise_words
+  UNION ALL SELECT 'flag_rules', count(*) FROM flag_rules
+  UNION ALL SELECT 'recipes', count(*) FROM recipes
+)
+SELECT counts.table_name, counts.row_count, cols.column_count, cols.column_names
+FROM counts JOIN cols USING (table_name)
+"""

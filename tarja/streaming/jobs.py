@@ -205,3 +205,11 @@ def stream_rule_flag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     q.awaitTermination()
     return latest_published(spark, os.path.join(root, "out"))
+
+
+# Reference SQL (DuckDB, tables as views): the stream's counts equal these over the whole table.
+ROWS_BY_DATE_SQL = """
+SELECT P_DATE AS p_date, count(*)::BIGINT AS rows, count(*) FILTER (WHERE text IS NULL)::BIGINT AS null_text,
+       max(date_time) AS last_spoken
+FROM transcripts GROUP BY P_DATE
+"""
