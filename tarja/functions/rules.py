@@ -4,7 +4,8 @@ The anonymizer replaces Brazilian identifiers in free text with a placeholder by
 running seven Java regular expressions one after the other, each on the output of
 the previous one. The rules are deliberately loose (no check digits, unescaped
 dots, ``\\w`` for plate letters), so they also hit year ranges, amounts and other
-numbers; that behaviour is part of the contract and is kept as is.
+numbers; that behaviour is intended and kept as is, so results stay comparable
+across runs and with earlier exports.
 
 Rules must not be merged into one alternation or reordered: the placeholder
 starts and ends with ``_``, a word character, so an earlier replacement removes
