@@ -25,11 +25,7 @@ CONFIDENTIAL = "_confidential_"
 CPF = r"\b\d{3}.?\d{3}.?\d{3}-?\d{2}\b|\b\d{11}\b"
 CNPJ = r"\b\d{2}.?\d{3}.?\d{3}\/\d{4}-?\d{2}\b|\b\d{14}\b"
 RG = r"\b\d{2}\.?\d{3}\.?\d{3}-?\d\b"
-MOBILE = (
-    r"(\d{2}|\(\d{2}\))[ .-]?\d{1}\s?\d{4}([ .-]?)\d{4}"
-    r"|(\d{2}|\(\d{2}\))[ .-]?\d{4}([ .-]?)\d{4}"
-    r"|(\d{1}\s?\d{4}|\d{4,})[ .-]?\d{4}"
-)
+MOBILE = r"(\d{2}|\(\d{2}\))[ .-]?\d{1}\s?\d{4}([ .-]?)\d{4}|(\d{2}|\(\d{2}\))[ .-]?\d{4}([ .-]?)\d{4}|(\d{1}\s?\d{4}|\d{4,})[ .-]?\d{4}"
 LANDLINE = r"\(\d{2}\)\d{4}-?\d{4}\b|\b\d{4}-?\d{4}\b"
 CEP = r"\b\d{2,}[ .-]?\d{3,}[ .-]?\d{3}\b"
 PLATE = r"\b\w{3}[ .-]?\d{4}\b|\b\w{3}[ .-]?\d{1}[ .-]?\w{1}[ .-]?\d{2}\b"
