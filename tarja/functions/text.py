@@ -71,7 +71,7 @@ def trim_white_space(col: Column | str) -> Column:
     return F.regexp_replace(_col(col), r"^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$", "")
 
 
-def is_not_empty(col: Column | str) -> Column:
+def filter_empty(col: Column | str) -> Column:
     """True unless the value is null, '' or exactly one space; nothing is trimmed."""
     c = _col(col)
     return c.isNotNull() & (c != F.lit("")) & (c != F.lit(" "))

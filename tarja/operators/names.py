@@ -181,33 +181,36 @@ def _join_spans(texts: DataFrame, dictionary: DataFrame) -> DataFrame:
     if not lengths:
         return spark.createDataFrame([], "tid string, spans array<struct<pos:int,len:int>>")
 
-    toks = texts.select("tid", ascii_lower(F.col("t")).alias("lt")).select("tid", _tokens(F.col("lt")).alias("tok"))
-    starts = toks.select("tid", "tok", F.posexplode("tok").alias("pos", "w")).where(F.col("w").rlike(_WORD_TOKEN))
+    toks = texts.select("tid", _tokens(ascii_lower(F.col("t"))).alias("tok"))
     n_tok = F.size("tok")
-    cands = starts.select(
-        "tid",
-        "pos",
-        F.explode(F.array(*[F.lit(n) for n in lengths])).alias("n"),
-        "tok",
-    ).where(F.col("pos") + F.col("n") <= n_tok)
-    cands = cands.select(
-        "tid",
-        F.col("pos").cast("int").alias("pos"),
-        F.col("n").cast("int").alias("n"),
-        F.array_join(F.slice("tok", F.col("pos") + 1, F.col("n")), "").alias("key"),
-        (
-            (F.col("pos") + F.col("n") >= n_tok)
-            | ~F.get("tok", F.col("pos") + F.col("n")).rlike(_WORD_TOKEN)
-        ).alias("next_free"),
+
+    def candidates(n: int) -> Column:
+        # Word-start positions i with n tokens from i: the n-gram key and whether a
+        # non-word token (or the end) follows. Built inside the row, so exploded
+        # rows carry only these small structs, never the token array.
+        starts = F.when(n_tok >= n, F.sequence(F.lit(0), n_tok - n)).otherwise(F.array().cast("array<int>"))
+        at_words = F.filter(starts, lambda i: F.get("tok", i).rlike(_WORD_TOKEN))
+        return F.transform(
+            at_words,
+            lambda i: F.struct(
+                i.cast("int").alias("pos"),
+                F.lit(n).cast("int").alias("n"),
+                F.array_join(F.slice("tok", i + 1, n), "").alias("key"),
+                ((i + n >= n_tok) | ~F.get("tok", i + n).rlike(_WORD_TOKEN)).alias("next_free"),
+            ),
+        )
+
+    cands = toks.select("tid", F.explode(F.concat(*[candidates(n) for n in lengths])).alias("c")).select(
+        "tid", "c.pos", "c.n", "c.key", "c.next_free"
     )
     hits = (
         cands.join(entries, ["key", "n"])
         .where(F.col("ends_word") | F.col("next_free"))
         .select("tid", "pos", F.col("n").alias("len"))
-        .distinct()
     )
+    # Repeated texts give repeated hits; the set per text removes them in the same shuffle.
     grouped = hits.groupBy("tid").agg(
-        F.sort_array(F.collect_list(F.struct(F.col("pos"), (-F.col("len")).alias("neg")))).alias("c")
+        F.sort_array(F.collect_set(F.struct(F.col("pos"), (-F.col("len")).alias("neg")))).alias("c")
     )
     init = F.struct(F.lit(0).alias("free"), F.array().cast("array<struct<pos:int,len:int>>").alias("spans"))
     chosen = F.aggregate(

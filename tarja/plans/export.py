@@ -95,20 +95,23 @@ def prepare_export(
 
 
 def run_recipe(
-    df: DataFrame,
+    df: DataFrame | None,
     recipe_body: str | dict,
     frequencies: DataFrame | None,
     output_path: str | None = None,
     barrier_dir: str | None = None,
-) -> RunResult:
+) -> RunResult | None:
     """Validate ``recipe_body``, anonymize ``df`` and write the export CSV.
 
-    The recipe is checked before any data is read. The output goes to
-    ``output_path`` when given, else to ``<path>/rawing_tratado.csv`` of the
-    recipe; earlier output there is replaced, and a run stopped half-way leaves
-    nothing that the next run does not replace.
+    The recipe is checked before any data is read; no table (``None``) gives
+    no result. The output goes to ``output_path`` when given, else to
+    ``<path>/rawing_tratado.csv`` of the recipe; earlier output there is
+    replaced, and a run stopped half-way leaves nothing that the next run does
+    not replace.
     """
     recipe = parse_recipe(recipe_body)
+    if df is None:
+        return None
     path = output_path or os.path.join(recipe.path, "rawing_tratado.csv")
     exported = prepare_export(df, recipe, frequencies, barrier_dir)
     rows = sinks.write_csv(exported, path)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tarja.functions import rules
 from tarja.functions.language import detect_language, detection_confidence
-from tarja.functions.text import fold_accents, is_not_empty, remove_words
+from tarja.functions.text import filter_empty, fold_accents, remove_words
 from tarja.operators import flags, noise
 from tarja.operators.columns import lowercase_columns, preview, select_export_columns, table_shape
 from tarja.operators.quality import dedupe_rows
@@ -87,7 +87,7 @@ def clean_transcript_text(spark: SparkSession, base_dir: str) -> DataFrame:
     words = _noise_words(spark, base_dir)
     df = _texts(spark, base_dir)
     cleaned = df.select("id_unico", remove_words(fold_accents("text"), words).alias("text"))
-    return cleaned.where(is_not_empty("text"))
+    return cleaned.where(filter_empty("text"))
 
 
 def effective_noise_words(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -97,7 +97,7 @@ def effective_noise_words(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def non_empty_text(spark: SparkSession, base_dir: str) -> DataFrame:
     """id_unico and text of rows whose text is not null, '' or one space."""
-    return read_table(spark, base_dir, "transcripts").where(is_not_empty("text")).select("id_unico", "text")
+    return read_table(spark, base_dir, "transcripts").where(filter_empty("text")).select("id_unico", "text")
 
 
 def lowercased_transcripts(spark: SparkSession, base_dir: str) -> DataFrame:

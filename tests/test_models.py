@@ -212,3 +212,21 @@ def test_pattern_flags_match_python_re(spark, data_root, folder):
         return {k: sorted(v, key=repr) for k, v in d.items()}
 
     assert norm(got) == norm(expected)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_join_plan_equals_pattern_plan_on_client_names(spark, data_root, folder):
+    from pyspark.sql import functions as F
+
+    from tarja.operators import names
+    from tarja.sources.tables import read_table
+
+    base = f"{data_root}/{folder}"
+    df = read_table(spark, base, "transcripts").select("id_unico", "text", "client_name")
+    harvested = df.select(F.col("client_name").alias("name")).where(F.col("name").isNotNull()).distinct()
+    dictionary = names.build_name_dictionary(spark, names.top_name_list(df.sparkSession.read.parquet(f"{base}/name_frequencies.parquet"), 4000), harvested)
+    by_pattern = names.mask_names(df.select("id_unico", "text"), ["text"], dictionary)
+    by_join = names.mask_names(df.select("id_unico", "text"), ["text"], dictionary, max_pattern_entries=0)
+    assert by_pattern.exceptAll(by_join).count() == 0
+    assert by_join.exceptAll(by_pattern).count() == 0
+    assert by_join.count() == df.count()

@@ -140,6 +140,10 @@ def test_unknown_step_rejected_before_reading(spark, scratch_dir):
     assert not os.path.exists(os.path.join(scratch_dir, "never"))
 
 
+def test_no_table_gives_no_result(scratch_dir):
+    assert run_recipe(None, example_recipe(), None, output_path=os.path.join(scratch_dir, "none")) is None
+
+
 def test_example_recipe_end_to_end(spark, scratch_dir):
     freq = spark.createDataFrame([("JOAO", 10)], "first_name string, frequency_total bigint")
     df = _rows(spark).withColumn("P_YEAR", F.lit(2025)).drop("client_name")

@@ -94,7 +94,7 @@ def test_fold_matches_unicodedata(spark):
 
 def test_filter_empty(spark):
     df = one_column(spark, [None, "", " ", "  ", "\t", "x"])
-    kept = column_values(df.where(text.is_not_empty("t")))
+    kept = column_values(df.where(text.filter_empty("t")))
     assert kept == ["  ", "\t", "x"]
 
 
