@@ -125,6 +125,22 @@ def contains_pattern(text: Column | str, pattern: Column | str | None) -> Column
     )
 
 
+def invalid_patterns(spark, patterns: list[str]) -> list[tuple[str, str]]:
+    """(pattern, reason) for each pattern the JVM's regular-expression compiler rejects.
+
+    Checked on the driver before a job starts, so a malformed word or rule fails
+    fast with its text instead of failing every task.
+    """
+    compiler = spark._jvm.java.util.regex.Pattern
+    bad = []
+    for p in patterns:
+        try:
+            compiler.compile(p)
+        except Exception as exc:
+            bad.append((p, str(exc).splitlines()[0][:200]))
+    return bad
+
+
 def _pickle_by_value() -> None:
     """Ship this module's UDF code with each job, so Python workers need not import the package."""
     import sys

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarja.functions.text import unicode_pattern
+from tarja.functions.text import invalid_patterns, unicode_pattern
 
 MAX_RULES = 10_000
 
@@ -37,7 +37,11 @@ def enabled_rules(rules: DataFrame, max_rules: int = MAX_RULES) -> list[FlagRule
     )
     if len(rows) > max_rules:
         raise ValueError(f"more than {max_rules} enabled rules; split the rule table")
-    return [FlagRule(r["rule_id"], r["pattern"], r["topic"]) for r in rows]
+    found = [FlagRule(r["rule_id"], r["pattern"], r["topic"]) for r in rows]
+    bad = invalid_patterns(rules.sparkSession, [unicode_pattern(r.pattern) for r in found if r.pattern is not None])
+    if bad:
+        raise ValueError(f"flag rules that are not valid regular expressions: {bad}")
+    return found
 
 
 def rule_match(text: Column, rule: FlagRule) -> Column:

@@ -163,3 +163,17 @@ def test_barrier_written_to_given_folder(spark, scratch_dir):
     out = anonymize(_rows(spark), recipe, freq, barrier_dir=barrier)
     assert os.path.isdir(barrier)
     assert out.count() == 3
+
+
+def test_cli_runs_a_recipe_and_a_job(spark, sf0001, scratch_dir, capsys):
+    from tarja.cli import main
+
+    recipe = os.path.join(scratch_dir, "recipe.json")
+    with open(recipe, "w", encoding="utf-8") as fh:
+        json.dump(example_recipe(), fh)
+    out = os.path.join(scratch_dir, "export")
+    assert main(["run", "--recipe", recipe, "--tables", sf0001, "--output", out]) == 0
+    assert '"rows_written": 614' in capsys.readouterr().out
+    report = os.path.join(scratch_dir, "late")
+    assert main(["job", "late_rows_report", "--tables", sf0001, "--output", report]) == 0
+    assert spark.read.parquet(report).columns == ["p_date", "late_rows", "max_lag_days"]

@@ -122,3 +122,32 @@ def test_contains_pattern(spark):
     assert out == [1, 0, None, 1, None]
     lit = [r[0] for r in df.orderBy("i").select(text.contains_pattern("t", r"^\w+$")).collect()]
     assert lit == [1, 1, None, 1, 1]
+
+
+def test_malformed_patterns_fail_fast(spark):
+    from tarja.operators import flags, noise
+
+    assert text.invalid_patterns(spark, ["a+", "(?i)ok|okay"]) == []
+    assert [p for p, _ in text.invalid_patterns(spark, ["[abc", "a+"])] == ["[abc"]
+    words = spark.createDataFrame(
+        [(1, "[ab", "pt", "x", None)], "word_id bigint, word string, lang string, list_name string, added_at timestamp"
+    )
+    with pytest.raises(ValueError, match="not valid regular expressions"):
+        noise.noise_word_list(words)
+    rules_df = spark.createDataFrame([(1, "(unclosed", "t", True), (2, None, "n", True)], "rule_id bigint, pattern string, topic string, enabled boolean")
+    with pytest.raises(ValueError, match="not valid regular expressions"):
+        flags.enabled_rules(rules_df)
+
+
+def test_cli_validates_recipes(tmp_path, capsys):
+    import json
+
+    from tarja.cli import main
+
+    good = tmp_path / "good.json"
+    good.write_text(json.dumps({"path": "x", "export": {"columns": ["text"]}}))
+    bad = tmp_path / "bad.json"
+    bad.write_text('{"path": "x", "export": {"columns": []}}')
+    assert main(["validate", "--recipe", str(good)]) == 0
+    assert main(["validate", "--recipe", str(bad)]) == 1
+    assert '"is_valid": false' in capsys.readouterr().out
