@@ -47,8 +47,13 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     left alone and pays no shuffle.
     """
     spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = min_partitions or spark.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (such as Spark Connect) keep the scan as it is.
+        return df
+    if current < target:
         return df.repartition(target)
     return df
 

@@ -151,3 +151,30 @@ def test_cli_validates_recipes(tmp_path, capsys):
     assert main(["validate", "--recipe", str(good)]) == 0
     assert main(["validate", "--recipe", str(bad)]) == 1
     assert '"is_valid": false' in capsys.readouterr().out
+
+
+def test_full_width_digits_escape_masks_then_fold(spark):
+    from tarja.operators.names import mask_names
+
+    # Invented identifiers in full-width digits and with a no-break space.
+    df = one_column(spark, ["cpf １２３.４５６.７８９-０９", "fone 1234 5678", "cpf 123.456.789-09"])
+    masked = df.select("i", rules.mask_all("t").alias("t"))
+    dictionary = spark.createDataFrame([], "name string")
+    out = column_values(mask_names(masked, ["t"], dictionary))
+    assert out == ["cpf 123.456.789-09", "fone 1234 5678", f"cpf {C}"]
+
+
+def test_postal_rule_on_a_long_digit_run(spark):
+    import time
+
+    df = one_column(spark, ["1" * 3000 + "a", "12345678"])
+    start = time.perf_counter()
+    out = column_values(df.select("i", rules.mask_postal_codes("t").alias("t")))
+    assert out == ["1" * 3000 + "a", C]
+    assert time.perf_counter() - start < 60
+
+
+def test_rules_do_not_cross_line_breaks_with_dots(spark):
+    # The unescaped '.' of the CPF rule takes any character but a line terminator.
+    df = one_column(spark, ["123\n456\n789-09", "123x456y789-09"])
+    assert column_values(df.select("i", rules.mask_documents("t").alias("t"))) == ["123\n456\n789-09", C]
