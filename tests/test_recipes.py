@@ -177,3 +177,27 @@ def test_cli_runs_a_recipe_and_a_job(spark, sf0001, scratch_dir, capsys):
     report = os.path.join(scratch_dir, "late")
     assert main(["job", "late_rows_report", "--tables", sf0001, "--output", report]) == 0
     assert spark.read.parquet(report).columns == ["p_date", "late_rows", "max_lag_days"]
+
+
+def test_stored_recipes_share_passes_and_match_single_runs(spark, sf0001, scratch_dir):
+    from tarja.plans.stored_recipes import run_valid_recipes
+    from tarja.sources import sinks
+    from tarja.sources.tables import read_name_frequencies, read_table
+
+    same_steps = example_recipe()
+    other_export = json.loads(json.dumps(same_steps))
+    other_export["rawing"]["export"]["columns"] = ["text", "id_unico", "missing"]
+    bodies = [json.dumps(same_steps), json.dumps(other_export), json.dumps(_body(remove_car_info={"columns": ["text"]})), "{bad"]
+    recipes = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "recipe_id bigint, body string")
+    transcripts = read_table(spark, sf0001, "transcripts")
+    freq = read_name_frequencies(spark, os.path.join(sf0001, "name_frequencies.parquet"))
+    runs = {r["recipe_id"]: r for r in run_valid_recipes(recipes, transcripts, freq, os.path.join(scratch_dir, "runs")).collect()}
+    assert sorted(runs) == [0, 1, 2]
+    for rid in (0, 1, 2):
+        alone = os.path.join(scratch_dir, f"alone_{rid}")
+        run_recipe(transcripts, bodies[rid], freq, output_path=alone)
+        got = sinks.read_csv(spark, runs[rid]["output_path"])
+        expected = sinks.read_csv(spark, alone)
+        assert got.columns == expected.columns
+        assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    assert runs[1]["column_count"] == 5
