@@ -47,18 +47,65 @@ def is_ascii(col: Column | str) -> Column:
     return F.length(c) == F.octet_length(c)
 
 
+# Blocks folded natively: Latin-1 Supplement, Latin Extended-A and -B, combining
+# diacritical marks, Latin Extended Additional, and general punctuation.
+_NATIVE_BLOCKS = ((0x80, 0x250), (0x300, 0x370), (0x1E00, 0x1F00), (0x2000, 0x2070))
+
+
+def _native_fold_tables() -> tuple[str, str, str]:
+    """From the Unicode data: a class of characters not folded natively, and a translate table.
+
+    Folding acts on each character on its own, so a text folds natively when
+    each of its characters folds to at most one character: those become one
+    (``translate``) or vanish (combining marks), and the rest stay as they are.
+    """
+    allowed = list(range(0x80))
+    source, target, dropped = [], [], []
+    for lo, hi in _NATIVE_BLOCKS:
+        for cp in range(lo, hi):
+            ch = chr(cp)
+            folded = fold_text(ch)
+            if folded == ch:
+                allowed.append(cp)
+            elif len(folded) == 1:
+                allowed.append(cp)
+                source.append(ch)
+                target.append(folded)
+            elif folded == "":
+                allowed.append(cp)
+                dropped.append(ch)
+    ranges: list[tuple[int, int]] = []
+    for cp in sorted(allowed):
+        if ranges and cp == ranges[-1][1] + 1:
+            ranges[-1] = (ranges[-1][0], cp)
+        else:
+            ranges.append((cp, cp))
+    other = "[^" + "".join(f"\\x{{{a:x}}}-\\x{{{b:x}}}" for a, b in ranges) + "]"
+    return other, "".join(source) + "".join(dropped), "".join(target)
+
+
+_OTHER_CHARACTER, _FOLD_FROM, _FOLD_TO = _native_fold_tables()
+
+
 def fold_accents(col: Column | str) -> Column:
     """Strip accents and expand compatibility characters, keeping case.
 
-    Exact Unicode NFKD needs current Unicode tables, which the JVM lacks, so
-    texts with non-ASCII characters are folded in Python on Arrow batches. ASCII
-    texts are their own NFKD form; they stay on the JVM and reach Python as nulls.
-    Null becomes ''.
+    Exact Unicode NFKD needs current Unicode tables, which the JVM lacks. The
+    tables of the Python runtime are turned into a native ``translate`` for
+    every character that folds to at most one character, so Latin text folds
+    on the JVM. Only texts holding another character (ligatures, fractions,
+    full-width forms and the like) are folded in Python on Arrow batches; the
+    rest reach Python as nulls. Null becomes ''.
     """
     c = _col(col)
-    ascii_text = is_ascii(c)
-    folded = _fold_accents_udf(F.when(~ascii_text, c))
-    return F.when(ascii_text, c).otherwise(folded)
+    needs_python = c.rlike(_OTHER_CHARACTER)
+    folded_in_python = _fold_accents_udf(F.when(needs_python, c))
+    return (
+        F.when(c.isNull(), F.lit(""))
+        .when(is_ascii(c), c)
+        .when(~needs_python, F.translate(c, _FOLD_FROM, _FOLD_TO))
+        .otherwise(folded_in_python)
+    )
 
 
 def ascii_lower(col: Column | str) -> Column:
