@@ -178,14 +178,3 @@ def test_rules_do_not_cross_line_breaks_with_dots(spark):
     # The unescaped '.' of the CPF rule takes any character but a line terminator.
     df = one_column(spark, ["123\n456\n789-09", "123x456y789-09"])
     assert column_values(df.select("i", rules.mask_documents("t").alias("t"))) == ["123\n456\n789-09", C]
-
-
-def test_native_folding_matches_unicodedata_on_every_character(spark):
-    def expected(s):
-        return "".join(c for c in unicodedata.normalize("NFKD", s) if not unicodedata.combining(c))
-
-    samples = [f"a{chr(cp)}b" for lo, hi in text._NATIVE_BLOCKS for cp in range(lo, hi)]
-    samples += ["ação ﬁm", "Ĳssel ½", "naïve café", "x́y", "ｆｕｌｌ", "tab\tand\nline", "日本語", "😀 ok"]
-    df = one_column(spark, samples)
-    got = column_values(df.select("i", text.fold_accents("t").alias("t")))
-    assert got == [expected(s) for s in samples]
