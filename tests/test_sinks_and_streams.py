@@ -169,3 +169,30 @@ def test_incremental_runs_add_each_row_once(spark, sf0001, scratch_dir):
     expected = export.anonymized_rows(spark, sf0001, transcripts=linked)
     assert got.count() == expected.count()
     assert got.select(*expected.columns).exceptAll(expected).count() == 0
+
+
+def test_stream_rule_counts_restart_and_equal_batch_counts(spark, sf0001, scratch_dir):
+    from tarja.operators import flags
+    from tarja.sources.tables import read_table
+
+    files = _split_transcripts(spark, sf0001, os.path.join(scratch_dir, "staged"))
+    source = os.path.join(scratch_dir, "incoming")
+    os.makedirs(source)
+    out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
+    rule_list = flags.enabled_rules(read_table(spark, sf0001, "flag_rules"))
+
+    def run():
+        totals = streaming.rule_flag_totals(streaming.transcript_stream(spark, source), rule_list)
+        streaming.start_table_publisher(
+            totals, out, ckpt, shape=lambda b: streaming.rule_totals_as_rows(b, rule_list)
+        ).awaitTermination()
+
+    for f in files[:2]:
+        os.link(f, os.path.join(source, os.path.basename(f)))
+    run()
+    for f in files[2:]:
+        os.link(f, os.path.join(source, os.path.basename(f)))
+    run()
+    got = sorted(tuple(r) for r in streaming.latest_published(spark, out).collect())
+    batch = flags.rule_match_counts(read_table(spark, sf0001, "transcripts"), rule_list)
+    assert got == sorted(tuple(r) for r in batch.collect())
