@@ -9,9 +9,10 @@ Masking has two plans, chosen by a bounded size check on the dictionary:
 * up to ``max_pattern_entries`` entries, the dictionary is compiled into one
   regular expression that every task evaluates natively on its own rows, with
   no shuffle;
-* beyond that (harvested dictionaries grow with the data), texts are cut into
-  word n-grams of the lengths present in the dictionary, equi-joined with it,
-  and the leftmost-longest non-overlapping hits are stitched back per text.
+* beyond that (harvested dictionaries grow with the data), the input is staged
+  once in the shared folder, texts are cut into word n-grams of the lengths
+  present in the dictionary, equi-joined with it, and the leftmost-longest
+  non-overlapping hits are stitched back per text.
 
 Both plans give identical results.
 """
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from tarja.functions.keywords import NAME_PLACEHOLDER, keyword_matches, keyword_pattern, replace_keywords
 from tarja.functions.text import ascii_lower, fold_accents, trim_white_space
 from tarja.operators.columns import global_rank
+from tarja.session import fresh_dir
 
 DEFAULT_MAX_PATTERN_ENTRIES = 50_000
 
@@ -252,11 +254,24 @@ def _stitch(text: Column, spans: Column, placeholder: str) -> Column:
     ).otherwise(F.concat(F.array_join(pieces, ""), tail))
 
 
+def _stage(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the shared folder and read it back.
+
+    The join plan reads its input twice (for the n-grams and for the rows it
+    stitches back); staging it keeps the upstream work (masks, folding) from
+    running twice, and the n-gram side then reads only the columns it needs.
+    """
+    target = fresh_dir(df.sparkSession, purpose)
+    df.write.mode("overwrite").parquet(target)
+    return df.sparkSession.read.parquet(target)
+
+
 def _replace_by_join(df: DataFrame, columns: list[str], dictionary: DataFrame, placeholder: str) -> DataFrame:
     digests = {c: f"__tid_{i}" for i, c in enumerate(columns)}
     keyed = df
     for c, tid in digests.items():
         keyed = keyed.withColumn(tid, F.sha2(F.col(c), 256))
+    keyed = _stage(keyed, "name_masking")
     texts = None
     for c, tid in digests.items():
         part = keyed.select(F.col(tid).alias("tid"), F.col(c).alias("t")).where(F.col("t").isNotNull())
@@ -322,6 +337,7 @@ def name_hits(
         matched = df.select(F.transform(keyword_matches(text, resolved.pattern), ascii_lower).alias("m"))
     else:
         rows = df.select(text.alias("t")).where(F.col("t").isNotNull()).withColumn("tid", F.sha2("t", 256))
+        rows = _stage(rows, "name_hits")
         spans = _join_spans(rows.select("tid", "t").distinct(), resolved.table)
         ltok = _tokens(ascii_lower(F.col("t")))
         matched = rows.join(spans, "tid", "left").select(
