@@ -57,31 +57,3 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
         return df.repartition(target)
     return df
 
-
-_SHIPPED: set[str] = set()
-
-
-def ship_to_executors(spark: SparkSession) -> None:
-    """Make this package importable by Python workers that do not have it installed.
-
-    The package is zipped once per Spark application and added with
-    ``addPyFile``, which distributes it with the job. Clusters that install the
-    package on every node can skip this.
-    """
-    import tempfile
-    import zipfile
-
-    app = spark.sparkContext.applicationId
-    if app in _SHIPPED:
-        return
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    root = os.path.dirname(package_dir)
-    archive = os.path.join(tempfile.mkdtemp(prefix="tarja-code-"), "tarja.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _, files in os.walk(package_dir):
-            for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
-                    full = os.path.join(folder, name)
-                    zf.write(full, os.path.relpath(full, root))
-    spark.sparkContext.addPyFile(archive)
-    _SHIPPED.add(app)
