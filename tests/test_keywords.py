@@ -128,3 +128,28 @@ def test_mask_names_folds_and_nulls(spark):
     df = one_column(spark, ["joão pedro, você? pedrinho", None, "ação"])
     out = column_values(names.mask_names(df, ["t"], dictionary))
     assert out == ["_name_ _name_, voce? pedrinho", "", "acao"]
+
+
+def test_pattern_equals_scan_model_on_generated_cases(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    alphabet = st.sampled_from(list("abAB01_ -.,'\n\té日ß(") + ["x.", "ana", " maria"])
+    entry = st.lists(st.sampled_from(list("ab01_ -.'é")), min_size=1, max_size=6).map("".join)
+    cases = []
+
+    @settings(max_examples=150, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(entry, min_size=0, max_size=6), st.lists(alphabet, max_size=25).map("".join))
+    def collect(entries, value):
+        lowered = sorted({e.lower() for e in entries})
+        cases.append((lowered, value))
+
+    collect()
+    rows = [(i, v, keyword_pattern(e)) for i, (e, v) in enumerate(cases)]
+    df = spark.createDataFrame(rows, "i int, t string, p string")
+    got = {}
+    for pattern in {p for _, _, p in rows}:
+        part = df.where(df.p.eqNullSafe(pattern)).select("i", replace_keywords("t", pattern).alias("t"))
+        got.update({r["i"]: r["t"] for r in part.collect()})
+    for i, (entries, value) in enumerate(cases):
+        assert got[i] == scan_model(value, entries), (entries, value)
