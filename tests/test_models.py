@@ -230,3 +230,23 @@ def test_join_plan_equals_pattern_plan_on_client_names(spark, data_root, folder)
     assert by_pattern.exceptAll(by_join).count() == 0
     assert by_join.exceptAll(by_pattern).count() == 0
     assert by_join.count() == df.count()
+
+
+def test_mask_chain_equals_model_on_generated_text(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    # Digits, separators, letters (ASCII and not), a full-width digit, a no-break space and line breaks.
+    pieces = list("0123456789") * 3 + list(".-/() _aXé \n\r") + ["１", "12.345.678-", "(11) 9", "+55 ", "ABC", "_confidential_"]
+    cases = []
+
+    @settings(max_examples=400, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(st.sampled_from(pieces), max_size=40).map("".join))
+    def collect(value):
+        cases.append(value)
+
+    collect()
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(cases)], "i int, t string")
+    got = {r["i"]: r["t"] for r in df.select("i", rules.mask_all("t").alias("t")).collect()}
+    for i, value in enumerate(cases):
+        assert got[i] == model_mask_all(value), value
