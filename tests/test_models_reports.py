@@ -311,3 +311,24 @@ def test_registry_jobs_match_model(spark, data_root):
         for r in callers.anonymize_callers_registry(spark, base).collect()
     }
     assert got == expected
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_upsert_matches_model(spark, data_root, folder):
+    import datetime as dt
+
+    from tarja.plans import incremental
+
+    base = f"{data_root}/{folder}"
+    entries = top_dictionary_model(base)
+    src = _read(base, "transcripts", ["id_unico", "text", "P_DATE", "date_time", "message_order"])
+    best = {}
+    for u, t, d, ts, order in zip(src.id_unico, src.text, src.P_DATE, src.date_time, src.message_order):
+        masked = scan_model(fold(model_mask_all(t)), entries)
+        batch = 0 if pd.Timestamp(d).date() < dt.date(2025, 10, 1) else 1
+        rank = (batch, pd.Timestamp(ts).value, int(order), masked)
+        if u not in best or rank > best[u]:
+            best[u] = rank
+    expected = {u: (r[2], r[3]) for u, r in best.items()}
+    got = {r["id_unico"]: (r["message_order"], r["text"]) for r in incremental.upsert_anonymized_transcripts(spark, base).collect()}
+    assert got == expected
