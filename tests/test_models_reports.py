@@ -332,3 +332,24 @@ def test_upsert_matches_model(spark, data_root, folder):
     expected = {u: (r[2], r[3]) for u, r in best.items()}
     got = {r["id_unico"]: (r["message_order"], r["text"]) for r in incremental.upsert_anonymized_transcripts(spark, base).collect()}
     assert got == expected
+
+
+def test_export_variants_hold_the_export_rows(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from tarja.plans import incremental
+    from tarja.sources.tables import read_table
+    from tarja.streaming import jobs as streaming
+
+    base = f"{data_root}/sf0.01"
+    rows = export.anonymized_rows(spark, base)
+
+    def same(a, b):
+        a = a.select(*rows.columns)
+        return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+    assert same(incremental.export_partitioned_parquet(spark, base), rows)
+    assert same(streaming.stream_anonymize_transcripts(spark, base), rows)
+    linked = rows.join(read_table(spark, base, "recordings").select("file"), "file", "left_semi").select(*rows.columns)
+    assert same(incremental.incremental_anonymize_new_recordings(spark, base), linked)
+    assert linked.count() < rows.count() and linked.where(F.col("file").isNull()).count() == 0
