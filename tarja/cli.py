@@ -14,8 +14,13 @@ from __future__ import annotations
 
 import argparse
 import json
+import os
 import sys
 
+if __package__ in (None, ""):
+    # Run as a file (spark-submit tarja/cli.py): make the package importable from its parent folder.
+    sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+
 from tarja.plans import audits, callers, dictionary, export, shared_tables, texts
 from tarja.plans.recipe import recipe_errors
 
