@@ -133,7 +133,11 @@ def latest_published(spark: SparkSession, target: str) -> DataFrame:
     conf = spark._jsc.hadoopConfiguration()
     root = spark._jvm.org.apache.hadoop.fs.Path(target)
     fs = root.getFileSystem(conf)
-    batches = sorted(st.getPath().getName() for st in fs.listStatus(root) if st.getPath().getName().startswith("batch="))
+    batches = []
+    if fs.exists(root):
+        batches = sorted(st.getPath().getName() for st in fs.listStatus(root) if st.getPath().getName().startswith("batch="))
+    if not batches:
+        raise FileNotFoundError(f"no batch has been published under {target} yet")
     return spark.read.parquet(os.path.join(target, batches[-1]))
 
 

@@ -196,3 +196,8 @@ def test_stream_rule_counts_restart_and_equal_batch_counts(spark, sf0001, scratc
     got = sorted(tuple(r) for r in streaming.latest_published(spark, out).collect())
     batch = flags.rule_match_counts(read_table(spark, sf0001, "transcripts"), rule_list)
     assert got == sorted(tuple(r) for r in batch.collect())
+
+
+def test_nothing_published_yet_is_a_clear_error(spark, scratch_dir):
+    with pytest.raises(FileNotFoundError, match="no batch"):
+        streaming.latest_published(spark, os.path.join(scratch_dir, "never"))
