@@ -23,3 +23,24 @@ def test_message_order_gaps_cases(spark):
     df = spark.createDataFrame(rows, "file string, message_order int")
     got = {r["file"]: (r["max_order"], r["positions"], r["missing"], r["repeated"]) for r in message_order_gaps(df).collect()}
     assert got == {"a": (4, 3, 1, 0), "b": (2, 2, 0, 1), "d": (2, 2, 1, 0)}
+
+
+def test_joins_survive_hashing(spark, data_root):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from tarja.functions.hashing import sha_hex
+    from tarja.plans import audits
+
+    base = os.path.join(data_root, "odd")
+    recordings = spark.read.parquet(os.path.join(base, "recordings.parquet"))
+    callers = spark.read.parquet(os.path.join(base, "callers.parquet"))
+    before = (
+        recordings.join(callers.select("caller_id").distinct(), "caller_id")
+        .groupBy("caller_id")
+        .agg(F.count(F.lit(1)).alias("recordings"))
+        .select(sha_hex("caller_id").alias("caller_hash"), "recordings")
+    )
+    after = audits.hashed_join_check(spark, base)
+    assert sorted(map(tuple, before.collect())) == sorted(map(tuple, after.collect()))
