@@ -127,6 +127,11 @@ CUSTOMER = _schema(
     ("c_acctbal", D),
     ("c_mktsegment", S),
 )
+LABELS = _schema(
+    ("doc_id", L),
+    ("quality", I),
+    ("toxic", I),
+)
 PAGES = _schema(
     ("page_id", L),
     ("url", S),
@@ -143,6 +148,7 @@ SCHEMAS: dict[str, StructType] = {
     "flag_rules": FLAG_RULES,
     "recipes": RECIPES,
     "documents": DOCUMENTS,
+    "labels": LABELS,
     "conversations": CONVERSATIONS,
     "customer": CUSTOMER,
     "pages": PAGES,
