@@ -14,13 +14,12 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for lineage cuts and job outputs.
 
     ``tarja.work.dir`` wins when set; otherwise the folder the cluster names in
-    ``spark.checkpoint.dir``. Executors may be lost at any time, so intermediate
-    tables must live on shared storage, never on one machine's disk.
+    ``spark.checkpoint.dir``, or else the warehouse, which every executor reaches too.
+    Executors may be lost at any time, so intermediate tables must live on shared
+    storage, never on one machine's disk.
     """
-    configured = spark.conf.get(WORK_DIR_CONF, None) or spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        raise RuntimeError("set spark.checkpoint.dir (or tarja.work.dir) to a shared folder")
-    return configured
+    settings = (WORK_DIR_CONF, "spark.checkpoint.dir", "spark.sql.warehouse.dir")
+    return next(folder for s in settings if (folder := spark.conf.get(s, None)))
 
 
 def fresh_dir(spark: SparkSession, *parts: str) -> str:
