@@ -162,8 +162,11 @@ def judged(measures: DataFrame, model: RuleModel) -> DataFrame:
 
 
 def good_documents(documents: DataFrame) -> DataFrame:
-    """The documents that the rules keep, with their columns."""
-    measures = measured(documents)
+    """The documents that the rules keep, with their columns.
+
+    They are staged with their measures, which serve both the fit and the verdict.
+    """
+    measures = staged(measured(documents), "quality_rules")
     return judged(measures, fit(measures)).where("kept").select("row.*")
 
 
