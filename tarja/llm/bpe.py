@@ -44,8 +44,9 @@ WORDS = regex.compile(word_pattern(r"\p{L}", r"\p{N}", UNICODE_SPACES))
 LATIN_LETTERS = r"A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\xff"
 LATIN_WORDS = re.compile(word_pattern(LATIN_LETTERS, r"0-9\xb2\xb3\xb9\xbc-\xbe", r"\t-\r \x85\xa0"))
 
-# Words remembered by a task, and characters split at a time; both bound memory only.
-CACHED_WORDS = 1_000_000
+# Words remembered by a task, characters split and texts returned at a time; all bound memory only.
+CACHED_WORDS = 600_000
+BATCH_TEXTS = 1_000
 CHUNK_CHARS = 4_000_000
 
 
@@ -217,7 +218,9 @@ def encoded(documents: DataFrame, vocabulary_path: str | None = None, id_col: st
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = text_encoder(vocabulary)
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": list(encode(batch["text"]))})
+            for at in range(0, len(batch), BATCH_TEXTS):
+                part = batch.iloc[at : at + BATCH_TEXTS]
+                yield pd.DataFrame({"doc_id": part["doc_id"], "ids": list(encode(part["text"]))})
 
     texts = documents.select(F.col(id_col).alias("doc_id"), whole(text_col).alias("text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()

@@ -2,8 +2,9 @@
 
 Texts of the same words are one text from the start. MinHash signatures are cut into
 bands, and texts that agree on a band share a bucket. Within a bucket, members are
-compared with its smallest id rather than with each other, which links a group of
-thousands of near copies by as many pairs. Members that are still in different
+compared with one leader rather than with each other. Every bucket draws its own
+leader, so a text meets up to one per band, and a group of near copies is linked by a
+number of pairs that grows with its size, not with its square. Members that are still in different
 classes afterwards are compared with one another, so no link between classes is lost.
 
 Most pairs are settled by their signatures. Values are compared a few at a time, and a
@@ -155,17 +156,19 @@ def find_near_duplicates(
 
     band = lambda i: F.xxhash64(F.substring("sig", F.lit(2 * ROWS) * i + 1, F.lit(2 * ROWS)), i)
     buckets = different.select("text", F.explode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), band)).alias("bucket"))
-    first = buckets.groupBy("bucket").agg(F.min("text").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = staged(buckets.join(first.drop("n"), "bucket"), "near")
+    drawn = F.min_by("text", F.xxhash64("bucket", "text")).alias("leader")
+    leaders = buckets.groupBy("bucket").agg(drawn, F.count(F.lit(1)).alias("n")).where("n > 1")
+    members = staged(buckets.join(leaders.drop("n"), "bucket"), "near")
 
     involved = members.select(F.col("text").alias("doc_id")).distinct()
     bodies = staged(texts.join(involved, "doc_id").select(F.col("doc_id").alias("text"), "body").dropDuplicates(["text"]), "near")
-    pairs = members.where("text <> first").select(F.col("first").alias("a"), F.col("text").alias("b")).distinct()
-    links = _links(pairs, different, bodies, threshold, tolerance)
+    pairs = members.where("text <> leader").select(F.least("text", "leader").alias("a"), F.greatest("text", "leader").alias("b"))
+    links = _links(pairs.distinct(), different, bodies, threshold, tolerance)
 
     classes = connected_components(links).toDF("text", "class")
     placed = members.join(classes, "text", "left").withColumn("class", F.coalesce("class", "text"))
-    heads = placed.where("text = first").select("bucket", F.col("class").alias("head"))
+    sizes = placed.groupBy("bucket", "class").agg(F.count(F.lit(1)).alias("n"))
+    heads = sizes.groupBy("bucket").agg(F.max_by("class", F.struct("n", "class")).alias("head"))
     placed = staged(placed.join(heads, "bucket").select("bucket", "text", "class", (F.col("class") != F.col("head")).alias("apart")), "near")
     apart = placed.where("apart").select("bucket", F.col("text").alias("a"), F.col("class").alias("class_a"))
     others = placed.select("bucket", F.col("text").alias("b"), F.col("class").alias("class_b"), F.col("apart").alias("both"))

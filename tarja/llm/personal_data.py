@@ -120,31 +120,34 @@ def _proposed(kind: str) -> Column:
     return F.transform(f"loose_{kind}", lambda s: s.withField("kind", F.lit(KINDS.index(kind))))
 
 
-FEATURES = {
-    "is_email": F.col("kind") == 0,
-    "is_ip": F.col("kind") == 1,
-    "is_card": F.col("kind") == 2,
-    "is_phone": F.col("kind") == 3,
-    "length": F.length("value"),
-    "digits": F.length(digits(F.col("value"))),
-    "groups": F.size(F.split("value", "[^0-9]+")),
-    "longest_group": F.array_max(F.transform(F.split("value", "[^0-9]+"), F.length)),
-    "spaces": F.length(F.regexp_replace("value", r"[^\x20]+", "")),
-    "dots": F.length(F.regexp_replace("value", r"[^.]+", "")),
-    "plus": F.col("value").startswith("+"),
-    "parentheses": F.col("value").contains("("),
-    "at": F.col("value").contains("@"),
-    "cue": F.col("before").rlike(CUES),
-    "after_sign": F.col("before").rlike(r"[^\x20\n]$"),
-    "before_letter": F.col("after").rlike(r"^[A-Za-z0-9@]"),
-    "money": F.col("before").rlike(r"[$€£]\x20?$"),
-}
+def features() -> dict[str, Column]:
+    """Format and surroundings of a proposal, without its check digit or value."""
+    return {
+        "is_email": F.col("kind") == 0,
+        "is_ip": F.col("kind") == 1,
+        "is_card": F.col("kind") == 2,
+        "is_phone": F.col("kind") == 3,
+        "length": F.length("value"),
+        "digits": F.length(digits(F.col("value"))),
+        "groups": F.size(F.split("value", "[^0-9]+")),
+        "longest_group": F.array_max(F.transform(F.split("value", "[^0-9]+"), F.length)),
+        "spaces": F.length(F.regexp_replace("value", r"[^\x20]+", "")),
+        "dots": F.length(F.regexp_replace("value", r"[^.]+", "")),
+        "plus": F.col("value").startswith("+"),
+        "parentheses": F.col("value").contains("("),
+        "at": F.col("value").contains("@"),
+        "cue": F.col("before").rlike(CUES),
+        "after_sign": F.col("before").rlike(r"[^\x20\n]$"),
+        "before_letter": F.col("after").rlike(r"^[A-Za-z0-9@]"),
+        "money": F.col("before").rlike(r"[$€£]\x20?$"),
+    }
 
 
 def _scores(proposals: DataFrame, max_training: int, min_precision: float) -> DataFrame | None:
     """The proposals the trees select, or None where there is nothing to learn from."""
-    vectors = proposals.withColumns({n: f.cast("double") for n, f in FEATURES.items()}).na.fill(0.0, list(FEATURES))
-    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(vectors)
+    columns = {name: value.cast("double") for name, value in features().items()}
+    vectors = proposals.withColumns(columns).na.fill(0.0, list(columns))
+    vectors = VectorAssembler(inputCols=list(columns), outputCol="features").transform(vectors)
     order = F.xxhash64("row_no", "start", "end", "kind")
     sample = staged(vectors.select("features", "kind", "label", order.alias("h")).orderBy("h").limit(max_training), "pii")
     train, held_out = sample.where(F.pmod("h", F.lit(2)) == 0), sample.where(F.pmod("h", F.lit(2)) == 1)
