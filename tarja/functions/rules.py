@@ -14,6 +14,8 @@ word boundaries that a later rule would otherwise see.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -53,6 +55,20 @@ PLATE_RULES = ("plate",)
 WORD_CHAR = r"[\p{L}\p{Nd}_]"
 UNICODE_BOUNDARY = rf"(?:(?<={WORD_CHAR})(?!{WORD_CHAR})|(?<!{WORD_CHAR})(?={WORD_CHAR}))"
 
+# A letter, digit or class of them that must occur, right after or right before a boundary.
+# With a word character on one side, only the other side is left to check.
+SURE_AHEAD = re.compile(r"(?:\\[dw]|[A-Za-z0-9])(?![*?]|\{0)")
+SURE_BEHIND = re.compile(r"(?:\\[dw]|(?<!\\)[A-Za-z0-9])(?:\{[1-9][0-9]*(?:,[0-9]*)?\}|\+)?\Z")
+
+
+def boundary_between(before: str, after: str) -> str:
+    """The cheapest look-around equal to a Unicode word boundary between two parts of a pattern."""
+    if SURE_AHEAD.match(after):
+        return rf"(?<!{WORD_CHAR})"
+    if SURE_BEHIND.search(before) and not re.search(r"\\[xu0-9c][^\\]*\Z", before):
+        return rf"(?!{WORD_CHAR})"
+    return UNICODE_BOUNDARY
+
 
 def with_unicode_boundaries(pattern: str) -> str:
     """Return ``pattern`` with every ``\\b`` spelled out as a Unicode word boundary."""
@@ -62,7 +78,7 @@ def with_unicode_boundaries(pattern: str) -> str:
         ch = pattern[i]
         if ch == "\\" and i + 1 < len(pattern):
             nxt = pattern[i + 1]
-            out.append(UNICODE_BOUNDARY if nxt == "b" else ch + nxt)
+            out.append(boundary_between(pattern[:i], pattern[i + 2 :]) if nxt == "b" else ch + nxt)
             i += 2
         else:
             out.append(ch)

@@ -92,9 +92,11 @@ def privacy_review_sample(
 
     Rows are drawn from the scan before anonymizing: masking is row-local and
     uses no data-derived dictionary, so sampling first gives the same rows for
-    a thousandth of the masking work. The same seed gives the same sample.
+    a thousandth of the masking work. A row is drawn by a hash of the seed and its
+    place in its file, so the same seed gives the same sample on any cluster.
     """
-    sampled = _transcripts(spark, base_dir).sample(withReplacement=False, fraction=fraction, seed=seed)
+    place = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+    sampled = _transcripts(spark, base_dir).where(F.pmod(place, F.lit(10**9)) < int(fraction * 10**9))
     return anonymized_rows(spark, base_dir, transcripts=sampled)
 
 

@@ -45,7 +45,7 @@ def upsert_anonymized_transcripts(spark: SparkSession, base_dir: str) -> DataFra
     rows = anonymized_rows(spark, base_dir)
     cut = F.lit(dt.date(2025, 10, 1))
     first = rows.where(F.col("p_date") < cut)
-    second = rows.where(F.col("p_date") >= cut)
+    second = rows.where(F.coalesce(F.col("p_date") >= cut, F.lit(True)))
     target = sinks.KeyedTable(spark, fresh_dir(spark, "upsert_anonymized_transcripts"), "id_unico")
     return upsert_batches(target, [first, second])
 
@@ -78,6 +78,14 @@ def anonymized_rows_columns(df: DataFrame) -> list[str]:
     return [c for c in order if c in df.columns]
 
 
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.UTC)
+
+
+def microseconds(moment: dt.datetime) -> int:
+    """Microseconds since 1970 in UTC; a moment without a zone is local time, as collected rows have it."""
+    return (moment.astimezone(dt.UTC) - EPOCH) // dt.timedelta(microseconds=1)
+
+
 class HighWaterMark:
     """The last committed upload time of an incremental export, kept in small marker files.
 
@@ -115,17 +123,17 @@ class HighWaterMark:
         stream = self._fs().open(self.spark._jvm.org.apache.hadoop.fs.Path(marks[-1][1]))
         try:
             reader = self.spark._jvm.java.io.BufferedReader(self.spark._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            value = json.loads(reader.readLine())["uploaded_at"]
+            value = json.loads(reader.readLine())["uploaded_at_us"]
         finally:
             stream.close()
-        return dt.datetime.fromisoformat(value)
+        return (EPOCH + dt.timedelta(microseconds=value)).astimezone().replace(tzinfo=None)
 
     def commit(self, mark: dt.datetime) -> None:
         seq = (self._marks()[-1][0] + 1) if self._marks() else 1
         path = self.spark._jvm.org.apache.hadoop.fs.Path(os.path.join(self.folder, f"{self.PREFIX}{seq:08d}"))
         out = self._fs().create(path, False)
         try:
-            out.write(bytearray(json.dumps({"uploaded_at": mark.isoformat()}).encode("utf-8")))
+            out.write(bytearray(json.dumps({"uploaded_at_us": microseconds(mark)}).encode("utf-8")))
         finally:
             out.close()
 
@@ -140,18 +148,18 @@ def run_increment(
 ) -> int:
     """Anonymize the transcripts of recordings uploaded in (mark, end] and append them.
 
-    The rows of one run land in their own ``run_end=...`` partition, written
-    with dynamic overwrite, so repeating a run that stopped before its commit
-    replaces its partial output instead of duplicating it. The mark is
-    committed only after the write.
+    The rows of one run land in a ``run_start=...`` partition named by the mark
+    they start from, written with dynamic overwrite. Every repeat of a run that stopped before
+    its commit starts from the same mark, so it replaces the partial output even
+    if it now ends later. The mark is committed only after the write.
     """
     start = mark.current()
     window = recordings.where(F.col("uploaded_at") <= F.lit(end))
     if start is not None:
         window = window.where(F.col("uploaded_at") > F.lit(start))
     new_rows = transcripts.join(window.select("file").distinct(), "file", "left_semi")
-    out = anonymize(new_rows).withColumn("run_end", F.lit(end.strftime("%Y%m%dT%H%M%S%f")))
-    written = sinks.write_partitioned(out, export_path, ["run_end"])
+    out = anonymize(new_rows).withColumn("run_start", F.lit("first" if start is None else f"us{microseconds(start)}"))
+    written = sinks.write_partitioned(out, export_path, ["run_start"])
     mark.commit(end)
     return written
 

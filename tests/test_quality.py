@@ -44,3 +44,25 @@ def test_joins_survive_hashing(spark, data_root):
     )
     after = audits.hashed_join_check(spark, base)
     assert sorted(map(tuple, before.collect())) == sorted(map(tuple, after.collect()))
+
+
+def test_chains_of_linked_records_resolve_to_one_group(spark):
+    from tarja.operators.identity import linked_records
+
+    chain = [(n, k) for n in range(1000) for k in (n * 7 % 1000, (n + 1) * 7 % 1000)] + [(5000, -1)]
+    labels = linked_records(spark.createDataFrame(chain, "node long, key long")).collect()
+    assert {r["node"]: r["label"] for r in labels} == dict.fromkeys(range(1000), 0) | {5000: 5000}
+
+
+def test_review_sample_ignores_how_files_are_split(spark, data_root):
+    import os
+
+    from tarja.plans.audits import privacy_review_sample
+
+    def drawn(split_bytes):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+        rows = privacy_review_sample(spark, os.path.join(data_root, "sf0.01"), fraction=0.02).collect()
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        return sorted(r["id_unico"] for r in rows)
+
+    assert drawn("128m") == drawn("64k") != []

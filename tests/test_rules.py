@@ -56,7 +56,9 @@ def test_landline_rule_alone(spark):
 
 
 def test_boundary_rewrite_keeps_other_escapes():
-    assert rules.with_unicode_boundaries(r"\d\b") == r"\d" + rules.UNICODE_BOUNDARY
+    assert rules.with_unicode_boundaries(r"\)\b") == r"\)" + rules.UNICODE_BOUNDARY
+    assert rules.with_unicode_boundaries(r"\b\d?") == rules.UNICODE_BOUNDARY + r"\d?"
+    assert rules.with_unicode_boundaries(r"\b\d{2}\b") == rf"(?<!{rules.WORD_CHAR})\d{{2}}(?!{rules.WORD_CHAR})"
     assert rules.with_unicode_boundaries(r"\\b") == r"\\b"
 
 

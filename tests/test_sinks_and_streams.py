@@ -149,7 +149,7 @@ def test_incremental_runs_add_each_row_once(spark, sf0001, scratch_dir):
 
     incremental.run_increment(transcripts, recordings, anonymize, export_path, mark, ends[0])
 
-    # The second run writes its rows, then stops before committing its mark.
+    # The second run writes its rows, then stops before committing its mark; its repeat ends later.
     commit = mark.commit
 
     def stop(_):
@@ -161,10 +161,11 @@ def test_incremental_runs_add_each_row_once(spark, sf0001, scratch_dir):
     mark.commit = commit
     assert mark.current() == ends[0]
     # Rerunning it replaces its partial output, then the last run follows.
-    incremental.run_increment(transcripts, recordings, anonymize, export_path, mark, ends[1])
+    later = ends[1] + (ends[2] - ends[1]) / 2
+    incremental.run_increment(transcripts, recordings, anonymize, export_path, mark, later)
     incremental.run_increment(transcripts, recordings, anonymize, export_path, mark, ends[2])
     assert mark.current() == ends[2]
-    got = spark.read.parquet(export_path).drop("run_end")
+    got = spark.read.parquet(export_path).drop("run_start")
     linked = transcripts.join(recordings.select("file"), "file", "left_semi")
     expected = export.anonymized_rows(spark, sf0001, transcripts=linked)
     assert got.count() == expected.count()
