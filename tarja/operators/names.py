@@ -9,23 +9,23 @@ Masking has two plans, chosen by a bounded size check on the dictionary:
 * up to ``max_pattern_entries`` entries, the dictionary is compiled into one
   regular expression that every task evaluates natively on its own rows, with
   no shuffle;
-* beyond that (harvested dictionaries grow with the data), the input is staged
-  once in the shared folder, texts are cut into word n-grams of the lengths
-  present in the dictionary, equi-joined with it, and the leftmost-longest
-  non-overlapping hits are stitched back per text.
+* beyond that (harvested dictionaries grow with the data), each distinct text is
+  joined with the dictionary: first by the words that begin an entry, then, only
+  from those words on, by word n-grams of the entries' lengths. The
+  leftmost-longest non-overlapping hits are stitched back per text.
 
 Both plans give identical results.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarja.functions.keywords import NAME_PLACEHOLDER, keyword_matches, keyword_pattern, replace_keywords
 from tarja.functions.text import ascii_lower, fold_accents, trim_white_space
 from tarja.operators.columns import global_rank
-from tarja.session import fresh_dir
 
 DEFAULT_MAX_PATTERN_ENTRIES = 50_000
 
@@ -170,47 +170,45 @@ def _join_spans(texts: DataFrame, dictionary: DataFrame) -> DataFrame:
     ``texts`` has columns ``tid`` (digest of the text) and ``t``. Returns
     ``tid`` and ``spans``: an array of (pos, len) token spans in text order.
     """
-    spark = texts.sparkSession
-    entries = (
-        dictionary.where(F.col("name").rlike(_WORD_TOKEN))
-        .select(
-            F.col("name").alias("key"),
-            F.size(_tokens(F.col("name"))).alias("n"),
-            F.substring("name", -1, 1).rlike("[A-Za-z0-9_]").alias("ends_word"),
-        )
+    tok, starts = F.col("tok"), F.col("starts")
+    entries = dictionary.where(F.col("name").rlike(_WORD_TOKEN)).select(
+        F.col("name").alias("key"),
+        _tokens(F.col("name"))[0].alias("word"),
+        F.size(_tokens(F.col("name"))).alias("n"),
+        F.substring("name", -1, 1).rlike("[A-Za-z0-9_]").alias("ends_word"),
+    )
+    lengths = entries.groupBy("word").agg(F.collect_set("n").alias("lengths"))
+
+    # Which words of each text begin an entry, and how long those entries are.
+    words = F.array_distinct(F.regexp_extract_all(ascii_lower("t"), F.lit("[A-Za-z0-9_]+"), F.lit(0)))
+    begun = texts.select("tid", F.explode(words).alias("word")).join(lengths, "word").groupBy("tid")
+    begun = begun.agg(F.collect_set(F.struct("word", "lengths")).alias("found"))
+    rows = texts.join(begun, "tid").select(
+        "tid", _tokens(ascii_lower("t")).alias("tok"), F.map_from_entries("found").alias("starts")
     )
-    lengths = sorted(r[0] for r in entries.select("n").distinct().collect())
-    if not lengths:
-        return spark.createDataFrame([], "tid string, spans array<struct<pos:int,len:int>>")
-
-    toks = texts.select("tid", _tokens(ascii_lower(F.col("t"))).alias("tok"))
-    n_tok = F.size("tok")
-
-    def candidates(n: int) -> Column:
-        # Word-start positions i with n tokens from i: the n-gram key and whether a
-        # non-word token (or the end) follows. Built inside the row, so exploded
-        # rows carry only these small structs, never the token array.
-        starts = F.when(n_tok >= n, F.sequence(F.lit(0), n_tok - n)).otherwise(F.array().cast("array<int>"))
-        at_words = F.filter(starts, lambda i: F.get("tok", i).rlike(_WORD_TOKEN))
+
+    # Only there are word n-grams cut, built inside the row so that exploded rows stay small.
+    def grams(place: Column) -> Column:
+        i = place["pos"]
+        fitting = F.filter(place["lengths"], lambda n: i + n <= F.size(tok))
         return F.transform(
-            at_words,
-            lambda i: F.struct(
-                i.cast("int").alias("pos"),
-                F.lit(n).cast("int").alias("n"),
-                F.array_join(F.slice("tok", i + 1, n), "").alias("key"),
-                ((i + n >= n_tok) | ~F.get("tok", i + n).rlike(_WORD_TOKEN)).alias("next_free"),
+            fitting,
+            lambda n: F.struct(
+                i.alias("pos"),
+                n.alias("n"),
+                F.array_join(F.slice(tok, i + 1, n), "").alias("key"),
+                ((i + n >= F.size(tok)) | ~F.get(tok, i + n).rlike(_WORD_TOKEN)).alias("next_free"),
             ),
         )
 
-    cands = toks.select("tid", F.explode(F.concat(*[candidates(n) for n in lengths])).alias("c")).select(
-        "tid", "c.pos", "c.n", "c.key", "c.next_free"
-    )
+    places = F.transform(tok, lambda x, i: F.struct(i.alias("pos"), F.try_element_at(starts, x).alias("lengths")))
+    places = F.filter(places, lambda place: place["lengths"].isNotNull())
+    cands = rows.select("tid", F.explode(F.flatten(F.transform(places, grams))).alias("c")).select("tid", "c.*")
     hits = (
-        cands.join(entries, ["key", "n"])
+        cands.join(entries.drop("word"), ["key", "n"])
         .where(F.col("ends_word") | F.col("next_free"))
         .select("tid", "pos", F.col("n").alias("len"))
     )
-    # Repeated texts give repeated hits; the set per text removes them in the same shuffle.
     grouped = hits.groupBy("tid").agg(
         F.sort_array(F.collect_set(F.struct(F.col("pos"), (-F.col("len")).alias("neg")))).alias("c")
     )
@@ -254,16 +252,14 @@ def _stitch(text: Column, spans: Column, placeholder: str) -> Column:
     ).otherwise(F.concat(F.array_join(pieces, ""), tail))
 
 
-def _stage(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` once to a fresh folder under the shared folder and read it back.
+def _kept(df: DataFrame) -> DataFrame:
+    """Keep ``df`` on the executors' disks, as the join plan reads it twice.
 
-    The join plan reads its input twice (for the n-grams and for the rows it
-    stitches back); staging it keeps the upstream work (masks, folding) from
-    running twice, and the n-gram side then reads only the columns it needs.
+    The upstream work (masks, folding) then runs once, and text whose names are
+    not masked yet never reaches shared storage. A lost executor's part is
+    computed again.
     """
-    target = fresh_dir(df.sparkSession, purpose)
-    df.write.mode("overwrite").parquet(target)
-    return df.sparkSession.read.parquet(target)
+    return df.persist(StorageLevel.DISK_ONLY)
 
 
 def _replace_by_join(df: DataFrame, columns: list[str], dictionary: DataFrame, placeholder: str) -> DataFrame:
@@ -271,12 +267,12 @@ def _replace_by_join(df: DataFrame, columns: list[str], dictionary: DataFrame, p
     keyed = df
     for c, tid in digests.items():
         keyed = keyed.withColumn(tid, F.sha2(F.col(c), 256))
-    keyed = _stage(keyed, "name_masking")
+    keyed = _kept(keyed)
     texts = None
     for c, tid in digests.items():
         part = keyed.select(F.col(tid).alias("tid"), F.col(c).alias("t")).where(F.col("t").isNotNull())
         texts = part if texts is None else texts.unionByName(part)
-    spans = _join_spans(texts, dictionary)
+    spans = _join_spans(texts.dropDuplicates(["tid"]), dictionary)
     out = keyed
     for c, tid in digests.items():
         sp = spans.select(F.col("tid").alias(tid), F.col("spans").alias(f"{tid}_s"))
@@ -337,7 +333,7 @@ def name_hits(
         matched = df.select(F.transform(keyword_matches(text, resolved.pattern), ascii_lower).alias("m"))
     else:
         rows = df.select(text.alias("t")).where(F.col("t").isNotNull()).withColumn("tid", F.sha2("t", 256))
-        rows = _stage(rows, "name_hits")
+        rows = _kept(rows)
         spans = _join_spans(rows.select("tid", "t").distinct(), resolved.table)
         ltok = _tokens(ascii_lower(F.col("t")))
         matched = rows.join(spans, "tid", "left").select(
