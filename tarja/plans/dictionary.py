@@ -75,6 +75,13 @@ def names_masked(spark: SparkSession, base_dir: str) -> DataFrame:
     return names.mask_names(df, ["text"], top_dictionary(spark, base_dir))
 
 
+def directory_names_masked(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Folded transcript text with every full name of the client directory replaced, however many there are."""
+    df = spread(read_table(spark, base_dir, "transcripts").select("id_unico", "text"))
+    noted = read_table(spark, base_dir, "client_directory").select(F.col("full_name").alias("name"))
+    return names.mask_names(df, ["text"], names.build_name_dictionary(spark, harvested=noted))
+
+
 def client_names_masked(spark: SparkSession, base_dir: str) -> DataFrame:
     """Folded transcript text with only the harvested client names replaced."""
     transcripts = spread(read_table(spark, base_dir, "transcripts"))

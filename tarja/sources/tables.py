@@ -78,6 +78,12 @@ CALLERS = _schema(
     ("notes", S),
     ("updated_at", TS),
 )
+CLIENT_DIRECTORY = _schema(
+    ("entry_id", L),
+    ("full_name", S),
+    ("relation", S),
+    ("noted_at", TS),
+)
 SENTENCES = _schema(
     ("indices_id", S),
     ("frase_original", S),
@@ -142,6 +148,7 @@ SCHEMAS: dict[str, StructType] = {
     "transcripts": TRANSCRIPTS,
     "recordings": RECORDINGS,
     "callers": CALLERS,
+    "client_directory": CLIENT_DIRECTORY,
     "sentences": SENTENCES,
     "name_frequencies": NAME_FREQUENCIES,
     "noise_words": NOISE_WORDS,

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarja.functions import rules
+from tarja.functions.hashing import sha_hex
 from tarja.functions.keywords import keyword_pattern, replace_keywords
 from tarja.functions.text import fold_accents
 from tarja.operators import flags
@@ -23,7 +24,7 @@ from tarja.operators.columns import lowercase_columns, select_export_columns
 from tarja.operators.names import build_name_dictionary, top_name_list
 from tarja.plans.export import EXAMPLE_EXPORT_COLUMNS
 from tarja.session import fresh_dir
-from tarja.sources.tables import TRANSCRIPTS, read_name_frequencies, read_table, table_path
+from tarja.sources.tables import RECORDINGS, TRANSCRIPTS, read_name_frequencies, read_table, table_path
 
 MAX_STREAM_DICTIONARY = 50_000
 
@@ -77,6 +78,35 @@ def start_anonymizer(
     return writer.start(sink)
 
 
+def recording_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Recording metadata files arriving under ``source``, read with the declared schema."""
+    reader = spark.readStream.schema(RECORDINGS)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(source)
+
+
+def lines_with_recordings(transcripts: DataFrame, recordings: DataFrame, name_pattern: str | None) -> DataFrame:
+    """Masked transcript lines with the queue, channel and hashed caller of their recording.
+
+    Both sides may be streams. Either may come first by any delay, so waiting rows stay in
+    the checkpointed state without an end; text is masked before it gets there.
+    """
+    text = replace_keywords(fold_accents(rules.mask_all("text")), name_pattern)
+    lines = transcripts.select("id_unico", "file", "message_order", text.alias("text"))
+    calls = recordings.select(F.col("file").alias("_file"), "queue", "channel", sha_hex("caller_id").alias("caller_hash"))
+    return lines.join(calls, F.col("file") == F.col("_file")).drop("_file")
+
+
+def start_recording_join(
+    transcripts: DataFrame, recordings: DataFrame, name_pattern: str | None, sink: str, checkpoint: str
+) -> StreamingQuery:
+    """Append joined lines to the Parquet files of ``sink`` until both sources are read."""
+    joined = lines_with_recordings(transcripts, recordings, name_pattern)
+    writer = joined.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
+    return writer.trigger(availableNow=True).start(sink)
+
+
 def rows_by_date_counts(stream: DataFrame) -> DataFrame:
     """Running rows, null texts and latest spoken time per load date; no row is dropped as late."""
     return stream.groupBy(F.col("P_DATE").alias("p_date")).agg(
@@ -185,6 +215,18 @@ def stream_anonymize_transcripts(spark: SparkSession, base_dir: str) -> DataFram
     ).parquet(sink)
 
 
+def stream_join_recordings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Join the transcripts and recordings streams into a Parquet sink; read the sink."""
+    root = _work(spark, "stream_join_recordings")
+    frequencies = read_name_frequencies(spark, table_path(base_dir, "name_frequencies"))
+    calls = recording_stream(spark, file_stream_path(spark, table_path(base_dir, "recordings")))
+    lines = transcript_stream(spark, _source(spark, base_dir))
+    pattern = fixed_name_pattern(build_name_dictionary(spark, top_name_list(frequencies, 4000)))
+    sink = os.path.join(root, "sink")
+    start_recording_join(lines, calls, pattern, sink, os.path.join(root, "checkpoint")).awaitTermination()
+    return spark.read.schema(lines_with_recordings(lines, calls, None).schema).parquet(sink)
+
+
 def stream_rows_by_date(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running row and null-text counts per load date over the transcripts stream."""
     root = _work(spark, "stream_rows_by_date")

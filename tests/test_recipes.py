@@ -196,8 +196,30 @@ def test_stored_recipes_share_passes_and_match_single_runs(spark, sf0001, scratc
     for rid in (0, 1, 2):
         alone = os.path.join(scratch_dir, f"alone_{rid}")
         run_recipe(transcripts, bodies[rid], freq, output_path=alone)
-        got = sinks.read_csv(spark, runs[rid]["output_path"])
+        got = sinks.read_csv(spark, os.path.join(scratch_dir, "runs", runs[rid]["export_path"]))
         expected = sinks.read_csv(spark, alone)
         assert got.columns == expected.columns
         assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
-    assert runs[1]["column_count"] == 5
+    assert runs[1]["column_names"] == ["text", "id_unico", "p_year", "p_month", "p_day"]
+
+
+def test_stored_recipes_write_where_their_paths_say(spark, scratch_dir):
+    from tarja.plans.stored_recipes import own_folder, run_valid_recipes
+
+    def body(path, column):
+        return json.dumps({"path": path, "export": {"columns": [column]}, "anonymizer": {"steps": {"hash_columns": {"columns": [column]}}}})
+
+    bodies = [body("/a/./b", "file"), body("a//b", "text"), body("../out", "text"), body("c", "absent")]
+    recipes = spark.createDataFrame(list(enumerate(bodies)), "recipe_id bigint, body string")
+    table = spark.createDataFrame([("f", "t"), ("f", None)], "file string, TEXT string")
+    runs = run_valid_recipes(recipes, table, None, scratch_dir, own_folder, batch_size=1).drop("error").collect()
+    folder = "a/b/rawing_tratado.csv"
+    assert [tuple(r) for r in runs] == [
+        (0, folder, True, 2, ["file"]),
+        (1, folder, True, 2, ["text"]),
+        (2, None, False, None, None),
+        (3, None, False, None, None),
+    ]
+    # The later recipe replaced the earlier one's output, and the failing ones wrote nothing.
+    assert spark.read.option("header", True).csv(os.path.join(scratch_dir, folder)).columns == ["text"]
+    assert os.listdir(scratch_dir) == ["a"]
