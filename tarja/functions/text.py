@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Callable
+from functools import reduce
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tarja.functions.rules import with_unicode_boundaries
+from tarja.functions.rules import WORD_CHAR, with_unicode_boundaries
 
 ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 ASCII_LOWER = "abcdefghijklmnopqrstuvwxyz"
@@ -18,9 +20,9 @@ ASCII_LOWER = "abcdefghijklmnopqrstuvwxyz"
 # unanchored, in this order.
 NOISE_PATTERNS = ("confidential", r"cpf|cnpj", "telefone", r"(https|http|www)\w+", "endereco")
 
-# Above this many patterns a nested chain of replacements grows too deep for the
-# optimizer; longer lists are folded over an array instead.
-MAX_NESTED_PATTERNS = 200
+# Replacements nested in one expression. Longer chains grow too deep for the optimizer,
+# so lists are applied in steps of this many.
+PATTERNS_PER_STEP = 100
 
 
 def _col(col: Column | str) -> Column:
@@ -77,29 +79,40 @@ def filter_empty(col: Column | str) -> Column:
     return c.isNotNull() & (c != F.lit("")) & (c != F.lit(" "))
 
 
+def _whole_word(word: str) -> str:
+    if word and all(ch.isalpha() or ch in "0123456789" for ch in word):
+        # A plain word is found first; only then is the character before it looked at.
+        return rf"(?i){word}(?<!{WORD_CHAR}{word})(?!{WORD_CHAR})"
+    return with_unicode_boundaries(rf"(?i)\b{word}\b")
+
+
 def word_patterns(words: list[str]) -> list[str]:
     """Deletion patterns for a word list: each word as ``(?i)\\b<word>\\b``, then the fixed noise patterns.
 
     Words are regular-expression fragments and are used unescaped, so ``a|b`` is
     anchored only at its outer ends.
     """
-    return [with_unicode_boundaries(rf"(?i)\b{w}\b") for w in words] + list(NOISE_PATTERNS)
+    return [_whole_word(w) for w in words] + list(NOISE_PATTERNS)
 
 
-def delete_patterns(col: Column | str, patterns: list[str]) -> Column:
-    """Delete every match of each pattern, in order; spaces are not collapsed; null stays null."""
-    c = _col(col)
-    if len(patterns) <= MAX_NESTED_PATTERNS:
-        for p in patterns:
-            c = F.regexp_replace(c, F.lit(p), F.lit(""))
-        return c
-    arr = F.array(*[F.lit(p) for p in patterns])
-    return F.aggregate(arr, c, lambda acc, p: F.regexp_replace(acc, p, F.lit("")))
+def delete_patterns(df: DataFrame, column: str, patterns: list[str]) -> DataFrame:
+    """Delete every match of each pattern from ``column``, in order; spaces are not collapsed; null stays null."""
+
+    def step(part: list[str]) -> Callable[[Column], Column]:
+        return lambda text: reduce(lambda t, p: F.regexp_replace(t, F.lit(p), F.lit("")), part, text)
+
+    for at in range(0, len(patterns), PATTERNS_PER_STEP):
+        # Inside a lambda the chain is evaluated as it stands. Generated code for
+        # it would outgrow what the JVM takes as one method.
+        cleaned = F.get(F.transform(F.array(column), step(patterns[at : at + PATTERNS_PER_STEP])), F.lit(0))
+        # Naming the column twice keeps the optimizer from nesting one step in the next.
+        df = df.withColumn(column, F.when(F.col(column) != "", cleaned).otherwise(F.col(column)))
+    return df
 
 
-def remove_words(col: Column | str, words: list[str]) -> Column:
-    """Delete the caller's words, then the five fixed noise patterns."""
-    return delete_patterns(col, word_patterns(words))
+def remove_words(df: DataFrame, column: str, words: list[str]) -> DataFrame:
+    """Delete the caller's words from ``column``, then the five fixed noise patterns."""
+    return delete_patterns(df, column, word_patterns(words))
 
 
 def unicode_pattern(pattern: str) -> str:

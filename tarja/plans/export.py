@@ -170,7 +170,7 @@ def anonymize_transcripts_with_client_names(spark: SparkSession, base_dir: str)
 
 
 def anonymize_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The anonymizer step alone: every column kept, names as stored, a barrier before names."""
+    """The anonymizer step alone: every column kept, names as stored."""
     recipe = parse_recipe(
         {
             "path": "anonymize_table",
@@ -196,7 +196,6 @@ def anonymize_table(spark: SparkSession, base_dir: str) -> DataFrame:
         _transcripts(spark, base_dir),
         recipe,
         _frequencies(spark, base_dir),
-        barrier_dir=fresh_dir(spark, "anonymize_table", "barrier"),
     )
 
 

@@ -79,14 +79,14 @@ def text_without_noise_words(spark: SparkSession, base_dir: str) -> DataFrame:
     """id_unico and text with the Portuguese noise words and fixed noise patterns deleted."""
     words = _noise_words(spark, base_dir)
     df = _texts(spark, base_dir)
-    return df.select("id_unico", remove_words("text", words).alias("text"))
+    return remove_words(df, "text", words)
 
 
 def clean_transcript_text(spark: SparkSession, base_dir: str) -> DataFrame:
     """Folded text without noise words; rows left '' or one space are dropped."""
     words = _noise_words(spark, base_dir)
     df = _texts(spark, base_dir)
-    cleaned = df.select("id_unico", remove_words(fold_accents("text"), words).alias("text"))
+    cleaned = remove_words(df.withColumn("text", fold_accents("text")), "text", words)
     return cleaned.where(filter_empty("text"))
 
 

@@ -27,14 +27,13 @@ from tarja.session import fresh_dir
 from tarja.sources.tables import RECORDINGS, TRANSCRIPTS, read_name_frequencies, read_table, table_path
 
 MAX_STREAM_DICTIONARY = 50_000
+# Files in one micro-batch; a backlog of more becomes several batches.
+FILES_PER_BATCH = 1_000
 
 
-def transcript_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def transcript_stream(spark: SparkSession, source: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Transcript files arriving under ``source``, read with the declared schema."""
-    reader = spark.readStream.schema(TRANSCRIPTS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source)
+    return spark.readStream.schema(TRANSCRIPTS).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
 
 
 def fixed_name_pattern(dictionary: DataFrame, max_entries: int = MAX_STREAM_DICTIONARY) -> str | None:
@@ -45,11 +44,19 @@ def fixed_name_pattern(dictionary: DataFrame, max_entries: int = MAX_STREAM_DICT
     return keyword_pattern(names)
 
 
+def masked_text(stream: DataFrame, name_pattern: str | None) -> DataFrame:
+    """Mask identifiers, then names, in ``text``; null becomes ''.
+
+    Each step is a column of its own: folding names its input several times, and in one
+    expression every mask would run again for each.
+    """
+    masked = stream.withColumn("text", rules.mask_all("text")).withColumn("text", fold_accents("text"))
+    return masked.withColumn("text", replace_keywords("text", name_pattern))
+
+
 def anonymize_stream(stream: DataFrame, name_pattern: str | None) -> DataFrame:
     """Export rows of the example recipe: masks, then names, on ``text``."""
-    table = lowercase_columns(stream)
-    masked = table.withColumn("text", replace_keywords(fold_accents(rules.mask_all("text")), name_pattern))
-    return select_export_columns(masked, EXAMPLE_EXPORT_COLUMNS)
+    return select_export_columns(masked_text(lowercase_columns(stream), name_pattern), EXAMPLE_EXPORT_COLUMNS)
 
 
 def start_anonymizer(
@@ -59,7 +66,7 @@ def start_anonymizer(
     sink: str,
     checkpoint: str,
     available_now: bool = True,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
     partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the streaming anonymizer appending Parquet files to ``sink``.
@@ -78,12 +85,9 @@ def start_anonymizer(
     return writer.start(sink)
 
 
-def recording_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def recording_stream(spark: SparkSession, source: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Recording metadata files arriving under ``source``, read with the declared schema."""
-    reader = spark.readStream.schema(RECORDINGS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source)
+    return spark.readStream.schema(RECORDINGS).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
 
 
 def lines_with_recordings(transcripts: DataFrame, recordings: DataFrame, name_pattern: str | None) -> DataFrame:
@@ -92,8 +96,7 @@ def lines_with_recordings(transcripts: DataFrame, recordings: DataFrame, name_pa
     Both sides may be streams. Either may come first by any delay, so waiting rows stay in
     the checkpointed state without an end; text is masked before it gets there.
     """
-    text = replace_keywords(fold_accents(rules.mask_all("text")), name_pattern)
-    lines = transcripts.select("id_unico", "file", "message_order", text.alias("text"))
+    lines = masked_text(transcripts.select("id_unico", "file", "message_order", "text"), name_pattern)
     calls = recordings.select(F.col("file").alias("_file"), "queue", "channel", sha_hex("caller_id").alias("caller_hash"))
     return lines.join(calls, F.col("file") == F.col("_file")).drop("_file")
 
@@ -201,13 +204,16 @@ def stream_anonymize_transcripts(spark: SparkSession, base_dir: str) -> DataFram
     root = _work(spark, "stream_anonymize_transcripts")
     sink = os.path.join(root, "sink")
     freq = read_name_frequencies(spark, table_path(base_dir, "name_frequencies"))
+    # Only a source that reads as fewer tasks than there are cores is spread out.
+    cores = spark.sparkContext.defaultParallelism
+    small = read_table(spark, base_dir, "transcripts").rdd.getNumPartitions() < cores
     q = start_anonymizer(
         spark,
         _source(spark, base_dir),
         freq,
         sink,
         os.path.join(root, "checkpoint"),
-        partitions=spark.sparkContext.defaultParallelism,
+        partitions=cores if small else None,
     )
     q.awaitTermination()
     return spark.read.schema(

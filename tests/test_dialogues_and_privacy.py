@@ -61,7 +61,8 @@ def test_word_cloud_counts_match_cleaned_text(spark, data_root):
     base = f"{data_root}/sf0.001"
     words = dialogues.noise.noise_word_list(read_table(spark, base, "noise_words"))
     lines = read_table(spark, base, "transcripts").join(read_table(spark, base, "recordings"), "file")
-    clean = lines.select("queue", text_functions.remove_words(dialogues.rules.mask_all("text"), words).alias("text")).toPandas()
+    lines = lines.select("queue", dialogues.rules.mask_all("text").alias("text"))
+    clean = text_functions.remove_words(lines, "text", words).toPandas()
     entries = top_dictionary_model(base)
     counts: dict = {}
     for queue, text in zip(clean.queue, clean.text):

@@ -18,13 +18,13 @@ def plan_of(df) -> str:
 
 
 def test_masks_hash_keywords_and_words_stay_on_the_jvm(spark, sf001):
-    df = read_table(spark, sf001, "transcripts")
+    df = text.remove_words(read_table(spark, sf001, "transcripts"), "text", ["tipo", "n[ée]"])
     pattern = keywords.keyword_pattern(["ana", "ana maria", "joao"])
     out = df.select(
         rules.mask_all("text").alias("a"),
         hashing.sha_hex("id_unico").alias("b"),
         keywords.replace_keywords("text", pattern).alias("c"),
-        text.remove_words("text", ["tipo", "n[ée]"]).alias("d"),
+        F.col("text").alias("d"),
         text.contains_pattern("text", r"\d{4,}").alias("e"),
         text.filter_empty("text").alias("f"),
     )

@@ -102,17 +102,16 @@ def test_filter_empty(spark):
 
 def test_remove_words_golden(spark):
     df = one_column(spark, ["De onde de vez", "_confidential_", "cpf CPF", "endereço", "https://x.com", "http://x.com", "wwwxcom", None])
-    out = column_values(
-        df.select("i", F.when(F.col("i") == 0, text.remove_words("t", ["de"])).otherwise(text.remove_words("t", [])).alias("t"))
-    )
+    first, rest = df.where("i = 0"), df.where("i > 0")
+    out = column_values(text.remove_words(first, "t", ["de"]).union(text.remove_words(rest, "t", [])))
     assert out == [" onde  vez", "__", " CPF", "endereço", "://x.com", "http://x.com", "", None]
 
 
-def test_remove_words_long_list_uses_fold(spark):
-    words = [f"w{i}" for i in range(text.MAX_NESTED_PATTERNS + 5)] + ["de"]
-    df = one_column(spark, ["w3 de w150 x"])
-    got = column_values(df.select("i", text.remove_words("t", words).alias("t")))[0]
-    assert got == "   x"
+def test_remove_words_takes_long_lists_in_order(spark):
+    # Deleting w999 joins the rest into "de", which an earlier word no longer deletes but the last one does.
+    words = ["de", *[f"w{i}" for i in range(1000)], "d  e"]
+    df = one_column(spark, ["w3 de w150 x", "d w999 e", None])
+    assert column_values(text.remove_words(df, "t", words)) == ["   x", "", None]
 
 
 def test_contains_pattern(spark):
