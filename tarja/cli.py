@@ -21,7 +21,7 @@ if __package__ in (None, ""):
     # Run as a file (spark-submit tarja/cli.py): make the package importable from its parent folder.
     sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from tarja.plans import audits, callers, dictionary, export, shared_tables, texts
+from tarja.plans import audits, callers, dialogues, dictionary, export, privacy, shared_tables, texts
 from tarja.plans.recipe import recipe_errors
 
 
@@ -35,6 +35,9 @@ def _jobs() -> dict:
         "pii_density_by_queue": texts.pii_density_by_queue,
         "pii_residue_report": audits.pii_residue_report,
         "caller_identity_groups": callers.caller_identity_groups,
+        "caller_reidentification_risk": privacy.caller_reidentification_risk,
+        "build_conversation_documents": dialogues.build_conversation_documents,
+        "word_cloud_terms": dialogues.word_cloud_terms,
         "clean_transcript_text": texts.clean_transcript_text,
         "rule_match_counts": texts.rule_match_counts,
         "name_hits_per_entry": dictionary.name_hits_per_entry,
