@@ -7,6 +7,9 @@ leader, so a text meets up to one per band, and a group of near copies is linked
 number of pairs that grows with its size, not with its square. Members that are still in different
 classes afterwards are compared with one another, so no link between classes is lost.
 
+All links then lie within classes. To count them, a class is cut into blocks and every two
+blocks meet in one cell, which returns a count per text and no pairs.
+
 Most pairs are settled by their signatures. Values are compared a few at a time, and a
 pair is dropped once the posterior probability that its similarity reaches the
 threshold falls below a tolerance. The rest are verified on their exact n-grams.
@@ -17,6 +20,8 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Callable, Iterator
+from itertools import groupby
+from operator import attrgetter
 
 import numpy as np
 import pandas as pd
@@ -34,6 +39,9 @@ THRESHOLD = 0.8
 BANDS, ROWS = 32, 5
 TOLERANCE = 1e-6
 STEP = 16
+# Classes up to this size are compared in one cell; a block of a larger one holds about so many bytes at most.
+SMALL_CLASS = 64
+BLOCK_BYTES = 2 << 20
 
 SPACES = np.zeros(256, bool)
 SPACES[[9, 10, 11, 12, 13, 32]] = True
@@ -128,6 +136,66 @@ def _verify(threshold: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.
     return run
 
 
+def common_ngrams(bodies: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Number of n-grams of each text, and the number that each two texts share."""
+    numbers: dict[tuple[bytes, ...], int] = {}
+    grams = [[numbers.setdefault(g, len(numbers)) for g in ngrams(body)] for body in bodies]
+    sizes = np.array([len(g) for g in grams])
+    gram, text = np.concatenate(grams).astype(np.int64), np.repeat(np.arange(len(bodies)), sizes)
+    shared = np.bincount(gram) > 1
+    text, gram = text[shared[gram]], (np.cumsum(shared) - 1)[gram[shared[gram]]]
+    order = np.argsort(gram, kind="stable")
+    text, gram = text[order], gram[order]
+    common = np.zeros((len(bodies), len(bodies)), np.float32)
+    for first in range(0, int(shared.sum()), 4096):
+        here = slice(*np.searchsorted(gram, [first, first + 4096]))
+        holds = np.zeros((len(bodies), 4096), np.float32)
+        holds[text[here], gram[here] - first] = 1
+        common += holds @ holds.T
+    return sizes, common
+
+
+def _count(threshold: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Per cell and text, the linked texts of the other block, or of its own where the cell holds one block."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = (row for batch in batches for row in batch.itertuples(index=False))
+        texts, counts = [], []
+        for (_, low, high), cell in groupby(rows, attrgetter("class_id", "low", "high")):
+            cell = list(cell)
+            sizes, common = common_ngrams([row.body for row in cell])
+            linked = common >= threshold * (sizes[:, None] + sizes - common)
+            np.fill_diagonal(linked, False)
+            if low != high:
+                block = np.array([row.block for row in cell])
+                linked &= block[:, None] != block
+            texts += [row.text for row in cell]
+            counts += linked.sum(1).tolist()
+            if len(texts) >= 10_000:
+                yield pd.DataFrame({"text": texts, "n": counts})
+                texts, counts = [], []
+        yield pd.DataFrame({"text": texts, "n": counts}, dtype="int64")
+
+    return run
+
+
+def _links_per_text(classes: DataFrame, bodies: DataFrame, threshold: float) -> DataFrame:
+    """``text`` and ``n_links``, the number of texts of its class that are similar enough.
+
+    A class of n texts is cut into about half the square root of n blocks, so a text is sent to that many cells.
+    """
+    members = staged(classes.select(F.col("class").alias("class_id"), "text").join(bodies, "text"), "near")
+    sizes = members.groupBy("class_id").agg(F.count(F.lit(1)).alias("n"), F.sum(F.length("body")).alias("bytes"))
+    by_number = F.when(F.col("n") > SMALL_CLASS, F.ceil(F.sqrt("n") / 2)).otherwise(1)
+    sizes = sizes.select("class_id", F.greatest(by_number, F.ceil(F.col("bytes") / BLOCK_BYTES)).alias("blocks"))
+    dealt = members.join(sizes, "class_id").withColumn("block", F.pmod(F.xxhash64("text"), "blocks"))
+    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    cell = ["class_id", "low", "high"]
+    met = met.select("class_id", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "text", "body")
+    counted = met.repartition(*cell).sortWithinPartitions(*cell).mapInPandas(_count(threshold), "text long, n long")
+    return counted.groupBy("text").agg(F.sum("n").alias("n_links"))
+
+
 def _links(pairs: DataFrame, texts: DataFrame, bodies: DataFrame, threshold: float, tolerance: float) -> DataFrame:
     """The pairs whose exact similarity reaches the threshold."""
     side = lambda df, value, s: df.select(F.col("text").alias(s), F.col(value).alias(f"{value}_{s}"))
@@ -138,16 +206,8 @@ def _links(pairs: DataFrame, texts: DataFrame, bodies: DataFrame, threshold: flo
     return staged(rows.mapInPandas(_verify(threshold), "a long, b long"), "near")
 
 
-def find_near_duplicates(
-    documents: DataFrame, threshold: float = THRESHOLD, tolerance: float = TOLERANCE
-) -> DataFrame:
-    """Per document: ``doc_id``, ``class_id`` and ``n_links``.
-
-    A class holds all documents connected by links, and is named by its smallest ``doc_id``.
-    A link joins two different texts whose similarity is at least ``threshold``. ``n_links`` counts the verified links that
-    tie a document's text into its class; within large groups these are a part of all links, never none.
-    Texts of the same words share class and links. Documents without words, null texts among them, are alone in their class.
-    """
+def _classes(documents: DataFrame, threshold: float, tolerance: float) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each document's ``content``; each content's ``text`` and, where it has links, ``class``; the bodies of compared texts."""
     texts = documents.select("doc_id", F.encode(whole("text"), "UTF-8").alias("body"))
     sketches = staged(texts.mapInPandas(_sketch, "doc_id long, content binary, signature binary"), "near")
     different = sketches.where("content is not null and doc_id is not null").groupBy("content")
@@ -177,9 +237,21 @@ def find_near_duplicates(
 
     links = links.union(more.select(F.least("a", "b"), F.greatest("a", "b"))).distinct()
     classes = connected_components(links).toDF("text", "class")
-    ends = links.select("a").union(links.select("b")).groupBy(F.col("a").alias("text")).agg(F.count(F.lit(1)).alias("n_links"))
-    known = different.select("content", "text").join(classes, "text", "left").join(ends, "text", "left")
-    known = known.select("content", F.coalesce("class", "text").alias("class"), "n_links")
+    return sketches, staged(different.select("content", "text").join(classes, "text", "left"), "near"), bodies
+
+
+def find_near_duplicates(
+    documents: DataFrame, threshold: float = THRESHOLD, tolerance: float = TOLERANCE
+) -> DataFrame:
+    """Per document: ``doc_id``, ``class_id`` and ``n_links``.
+
+    A class holds all documents connected by links, and is named by its smallest ``doc_id``.
+    A link joins two different texts whose similarity is at least ``threshold``. ``n_links`` counts all links of a document's text.
+    Texts of the same words share class and links. Documents without words, null texts among them, are alone in their class.
+    """
+    sketches, known, bodies = _classes(documents, threshold, tolerance)
+    counts = _links_per_text(known.where("class is not null"), bodies, threshold)
+    known = known.join(counts, "text", "left").select("content", F.coalesce("class", "text").alias("class"), "n_links")
     return sketches.join(known, "content", "left").select(
         "doc_id", F.coalesce("class", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")
     )
@@ -187,7 +259,8 @@ def find_near_duplicates(
 
 def one_of_each(documents: DataFrame) -> DataFrame:
     """The documents without near duplicates of one with a smaller id; all columns stay."""
-    classes = find_near_duplicates(documents)
+    sketches, known, _ = _classes(documents, THRESHOLD, TOLERANCE)
+    classes = sketches.join(known.select("content", F.coalesce("class", "text").alias("class_id")), "content")
     dropped = classes.where("doc_id <> class_id").select(F.col("doc_id").alias("_dropped")).distinct()
     return documents.join(dropped, documents["doc_id"] == dropped["_dropped"], "left_anti")
 
