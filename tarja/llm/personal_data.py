@@ -48,7 +48,7 @@ CONTEXT = 16
 SPANS = "array<struct<start:int,end:int,value:string,before:string,after:string>>"
 CUES = r"(?i)(?:tel|phone|call|mobil|fax|mail|contact|card|visa|kart|tarjeta|carte|host|server|addr|\bip)"
 
-# At most this many proposals train and calibrate the trees; all proposals are scored.
+# At most this many proposals of one half train the trees. The whole other half calibrates the thresholds; all are scored.
 MAX_TRAINING = 20_000
 MIN_PRECISION = 0.9
 
@@ -149,13 +149,14 @@ def _scores(proposals: DataFrame, max_training: int, min_precision: float) -> Da
     vectors = proposals.withColumns(columns).na.fill(0.0, list(columns))
     vectors = VectorAssembler(inputCols=list(columns), outputCol="features").transform(vectors)
     order = F.xxhash64("row_no", "start", "end", "kind")
-    sample = staged(vectors.select("features", "kind", "label", order.alias("h")).orderBy("h").limit(max_training), "pii")
-    train, held_out = sample.where(F.pmod("h", F.lit(2)) == 0), sample.where(F.pmod("h", F.lit(2)) == 1)
+    vectors = vectors.withColumn("h", order)
+    training_half = F.pmod("h", F.lit(2)) == 0
+    train = staged(vectors.where(training_half).select("features", "label", "h").orderBy("h").limit(max_training), "pii")
     if train.select("label").distinct().count() < 2:
         return None
     trees = GBTClassifier(maxIter=12, maxDepth=4, stepSize=0.3, seed=1).fit(train)
     score = lambda df: trees.transform(df).withColumn("p", F.round(vector_to_array("probability")[1], 2))
-    bins = score(held_out).groupBy("kind", "p").agg(F.sum("label").alias("good"), F.count(F.lit(1)).alias("n")).collect()
+    bins = score(vectors.where(~training_half)).groupBy("kind", "p").agg(F.sum("label").alias("good"), F.count(F.lit(1)).alias("n")).collect()
     limits = []
     for kind in range(len(KINDS)):
         good = total = 0
