@@ -5,7 +5,9 @@ phone numbers; their spans always count. Looser generators propose further,
 overlapping spans: numbers with a wrong check digit, addresses written with
 ``(at)``, phones without a country code. Gradient-boosted trees score every
 proposal by its format and its surroundings. They learn from proposals that an exact
-rule confirms, without seeing the check digit or the value itself. Per kind, a
+rule confirms, without seeing the check digit, the value itself or the signs that the rule
+asks for. A phone without ``+`` or an address without ``@`` is no counterexample, unless it
+is a date or part of another kind's span. Per kind, a
 threshold calibrated on proposals held out of training selects the additional
 spans.
 
@@ -44,6 +46,8 @@ LOOSE = {
 HINTS = {"email": r"@|[(\[]at[)\]]", "ip": "[0-9][.,:][0-9]", "card": "[0-9]", "phone": "[0-9]"}
 OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
+DATE = r"^(?:(?:19|20)[0-9]{2}([-.])[01]?[0-9]\1[0-3]?[0-9]|[0-3]?[0-9]([-.])[0-3]?[0-9]\2(?:19|20)[0-9]{2})(?![0-9])"
+
 CONTEXT = 16
 SPANS = "array<struct<start:int,end:int,value:string,before:string,after:string>>"
 CUES = r"(?i)(?:tel|phone|call|mobil|fax|mail|contact|card|visa|kart|tarjeta|carte|host|server|addr|\bip)"
@@ -120,22 +124,37 @@ def _proposed(kind: str) -> Column:
     return F.transform(f"loose_{kind}", lambda s: s.withField("kind", F.lit(KINDS.index(kind))))
 
 
+def plainly(value: Column) -> Column:
+    """A proposal as if written with ``@`` and dots, and without a country code that stands apart."""
+    value = F.regexp_replace(value, r"\x20?(?:\(at\)|\[at\])\x20?", "@")
+    return F.regexp_replace(F.regexp_replace(value, r"\x20?(?:\(dot\)|\[dot\])\x20?", "."), r"^\+(?:[0-9]{1,3}[\x20.-]+(?=[0-9(]))?", "")
+
+
+def known(same: Column) -> Column:
+    """1 for proposals that an exact rule confirms, 0 for ones known to be something else, null for the others."""
+    lacks_sign = ((F.col("kind") == KINDS.index("phone")) & ~F.col("value").startswith("+")) | (
+        (F.col("kind") == KINDS.index("email")) & ~F.col("value").contains("@")
+    )
+    return F.when(F.array_contains("exact", same), 1).when(~lacks_sign | F.col("taken") | F.col("value").rlike(DATE), 0)
+
+
 def features() -> dict[str, Column]:
-    """Format and surroundings of a proposal, without its check digit or value."""
+    """Format and surroundings of a proposal, without its check digit, its value or signs that an exact rule asks for."""
+    plain = plainly(F.col("value"))
     return {
         "is_email": F.col("kind") == 0,
         "is_ip": F.col("kind") == 1,
         "is_card": F.col("kind") == 2,
         "is_phone": F.col("kind") == 3,
-        "length": F.length("value"),
-        "digits": F.length(digits(F.col("value"))),
-        "groups": F.size(F.split("value", "[^0-9]+")),
-        "longest_group": F.array_max(F.transform(F.split("value", "[^0-9]+"), F.length)),
-        "spaces": F.length(F.regexp_replace("value", r"[^\x20]+", "")),
-        "dots": F.length(F.regexp_replace("value", r"[^.]+", "")),
-        "plus": F.col("value").startswith("+"),
-        "parentheses": F.col("value").contains("("),
-        "at": F.col("value").contains("@"),
+        "length": F.length(plain),
+        "digits": F.length(digits(plain)),
+        "groups": F.size(F.split(plain, "[^0-9]+")),
+        "longest_group": F.array_max(F.transform(F.split(plain, "[^0-9]+"), F.length)),
+        "spaces": F.length(F.regexp_replace(plain, r"[^\x20]+", "")),
+        "dots": F.length(F.regexp_replace(plain, r"[^.]+", "")),
+        "parentheses": plain.contains("("),
+        "date": F.col("value").rlike(DATE),
+        "taken": F.col("taken"),
         "cue": F.col("before").rlike(CUES),
         "after_sign": F.col("before").rlike(r"[^\x20\n]$"),
         "before_letter": F.col("after").rlike(r"^[A-Za-z0-9@]"),
@@ -151,12 +170,13 @@ def _scores(proposals: DataFrame, max_training: int, min_precision: float) -> Da
     order = F.xxhash64("row_no", "start", "end", "kind")
     vectors = vectors.withColumn("h", order)
     training_half = F.pmod("h", F.lit(2)) == 0
-    train = staged(vectors.where(training_half).select("features", "label", "h").orderBy("h").limit(max_training), "pii")
+    labelled = vectors.where("label is not null")
+    train = staged(labelled.where(training_half).select("features", "label", "h").orderBy("h").limit(max_training), "pii")
     if train.select("label").distinct().count() < 2:
         return None
     trees = GBTClassifier(maxIter=12, maxDepth=4, stepSize=0.3, seed=1).fit(train)
     score = lambda df: trees.transform(df).withColumn("p", F.round(vector_to_array("probability")[1], 2))
-    bins = score(vectors.where(~training_half)).groupBy("kind", "p").agg(F.sum("label").alias("good"), F.count(F.lit(1)).alias("n")).collect()
+    bins = score(labelled.where(~training_half)).groupBy("kind", "p").agg(F.sum("label").alias("good"), F.count(F.lit(1)).alias("n")).collect()
     limits = []
     for kind in range(len(KINDS)):
         good = total = 0
@@ -193,12 +213,13 @@ def find_personal_data(
     spans = staged(spans, "pii")
     proposals = spans.select("row_no", "exact", F.explode("proposed").alias("s")).select("row_no", "exact", "s.*")
     same = F.struct("start", "kind", "end")
-    proposals = proposals.withColumn("label", F.array_contains("exact", same).cast("int")).drop("exact")
+    other = lambda e: (e["kind"] != F.col("kind")) & (e["start"] < F.col("end")) & (e["end"] > F.col("start"))
+    proposals = proposals.withColumn("taken", F.exists("exact", other)).withColumn("label", known(same)).drop("exact")
     chosen = _scores(proposals, max_training, min_precision)
     rows = spans.select("row_no", "doc_id", "exact")
     if chosen is None:
         return rows.select("doc_id", "exact", F.filter("exact", lambda s: F.lit(False)).alias("added"))
-    added = chosen.where("label = 0").groupBy("row_no").agg(F.sort_array(F.collect_set(same)).alias("added"))
+    added = chosen.where("label is null or label = 0").groupBy("row_no").agg(F.sort_array(F.collect_set(same)).alias("added"))
     joined = rows.join(added, "row_no", "left")
     nothing = F.filter("exact", lambda s: F.lit(False))
     return joined.select("doc_id", "exact", F.coalesce("added", nothing).alias("added"))
