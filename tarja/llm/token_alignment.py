@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from tarja.llm.bpe import Vocabulary
 from tarja.llm.common import staged, whole
+from tarja.session import spread
 from tarja.sources.tables import read_table
 
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -234,4 +235,4 @@ def document_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's tokens in two vocabularies, aligned."""
     folder = os.environ["TOKENIZER_DIR"]
     files = (os.path.join(folder, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
-    return alignment_report(staged(aligned(read_table(spark, base_dir, "documents"), *files), "alignment"))
+    return alignment_report(staged(aligned(spread(read_table(spark, base_dir, "documents")), *files), "alignment"))
