@@ -5,7 +5,8 @@ bands, and texts that agree on a band share a bucket. Within a bucket, members a
 compared with one leader rather than with each other. Every bucket draws its own
 leader, so a text meets up to one per band, and a group of near copies is linked by a
 number of pairs that grows with its size, not with its square. Members that are still in different
-classes afterwards are compared with one another, so no link between classes is lost.
+classes afterwards are compared with one another, so no link between classes is lost. They meet in cells, which
+return the links that join classes and no pairs.
 
 All links then lie within classes. To count them, a class is cut into blocks and every two
 blocks meet in one cell, which returns a count per text and no pairs.
@@ -20,11 +21,13 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Callable, Iterator
+from functools import cache
 from itertools import groupby
 from operator import attrgetter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +45,8 @@ STEP = 16
 # Classes up to this size are compared in one cell; a block of a larger one holds about so many bytes at most.
 SMALL_CLASS = 64
 BLOCK_BYTES = 2 << 20
+# Texts of a block where different classes meet.
+BLOCK_TEXTS = 256
 
 SPACES = np.zeros(256, bool)
 SPACES[[9, 10, 11, 12, 13, 32]] = True
@@ -71,17 +76,19 @@ def signature(grams: np.ndarray) -> bytes:
     return ((smallest * np.uint32(0x85EBCA6B)) >> np.uint32(16)).astype("<u2").tobytes()
 
 
-def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hasher = RangeHasher()
     for batch in batches:
         content, sketches = [], []
-        for body in batch["body"]:
+        for body in batch.column("body").to_pylist():
             words, grams = ngram_hashes(np.frombuffer(body, np.uint8), hasher)
             content.append(hashlib.blake2b(words.tobytes(), digest_size=16).digest() if len(words) else None)
             sketches.append(signature(grams) if len(words) else None)
-        yield pd.DataFrame({"doc_id": batch["doc_id"], "content": content, "signature": sketches})
+        columns = [batch.column("doc_id"), pa.array(content, pa.binary()), pa.array(sketches, pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "content", "signature"])
 
 
+@cache
 def least_matches(compared: int, threshold: float, tolerance: float) -> int:
     """Fewest equal values among ``compared`` at which the similarity may still reach the threshold.
 
@@ -96,21 +103,24 @@ def least_matches(compared: int, threshold: float, tolerance: float) -> int:
     return compared
 
 
-def _prune(threshold: float, tolerance: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    steps = range(STEP, BANDS * ROWS + 1, STEP)
-    least = {n: least_matches(n, threshold, tolerance) for n in steps}
+def likely_pairs(sketches: np.ndarray, a: np.ndarray, b: np.ndarray, threshold: float, tolerance: float) -> np.ndarray:
+    """Which pairs of rows (a, b) of ``sketches`` may reach the threshold. Their values are compared ``STEP`` at a time."""
+    alive, matches = np.arange(len(a)), np.zeros(len(a), int)
+    for n in range(STEP, BANDS * ROWS + 1, STEP):
+        matches = matches + (sketches[a[alive], n - STEP : n] == sketches[b[alive], n - STEP : n]).sum(1)
+        keep = matches >= least_matches(n, threshold, tolerance)
+        alive, matches = alive[keep], matches[keep]
+    return alive
+
 
+def _prune(threshold: float, tolerance: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if batch.empty:
                 continue
-            a, b = (np.frombuffer(b"".join(batch[c]), "<u2").reshape(len(batch), -1) for c in ("sig_a", "sig_b"))
-            alive, matches = np.arange(len(batch)), np.zeros(len(batch), int)
-            for n in steps:
-                matches = matches + (a[alive, n - STEP : n] == b[alive, n - STEP : n]).sum(1)
-                keep = matches >= least[n]
-                alive, matches = alive[keep], matches[keep]
-            yield batch.iloc[alive][["a", "b"]]
+            sketches = np.frombuffer(b"".join([*batch["sig_a"], *batch["sig_b"]]), "<u2").reshape(2 * len(batch), -1)
+            first = np.arange(len(batch))
+            yield batch.iloc[likely_pairs(sketches, first, first + len(batch), threshold, tolerance)][["a", "b"]]
 
     return run
 
@@ -179,6 +189,69 @@ def _count(threshold: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.D
     return run
 
 
+def _join(threshold: float, tolerance: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Per cell, links that join its classes: as many as it takes to connect what is linked, so fewer than it has texts."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = (row for batch in batches for row in batch.itertuples(index=False))
+        links = []
+        for (_, low, high), cell in groupby(rows, attrgetter("bucket", "low", "high")):
+            cell = list(cell)
+            classes, block = np.array([r.class_id for r in cell]), np.array([r.block for r in cell])
+            meet = np.triu(classes[:, None] != classes)
+            if low != high:
+                meet &= block[:, None] != block
+            a, b = np.nonzero(meet)
+            sketches = np.frombuffer(b"".join(r.sig for r in cell), "<u2").reshape(len(cell), -1)
+            alive = likely_pairs(sketches, a, b, threshold, tolerance)
+            if not len(alive):
+                continue
+            involved, place = np.unique(np.concatenate([a[alive], b[alive]]), return_inverse=True)
+            x, y = place[: len(alive)], place[len(alive) :]
+            sizes, common = common_ngrams([cell[i].body for i in involved])
+            linked = common[x, y] >= threshold * (sizes[x] + sizes[y] - common[x, y])
+            joined = dict(zip(classes.tolist(), classes.tolist(), strict=True))
+            for i, j in zip(involved[x[linked]].tolist(), involved[y[linked]].tolist(), strict=True):
+                ends = []
+                for end in (cell[i].class_id, cell[j].class_id):
+                    while joined[end] != end:
+                        joined[end] = end = joined[joined[end]]
+                    ends.append(end)
+                if ends[0] != ends[1]:
+                    joined[max(ends)] = min(ends)
+                    links.append((cell[i].text, cell[j].text))
+            if len(links) >= 10_000:
+                yield pd.DataFrame(links, columns=["a", "b"])
+                links = []
+        yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    return run
+
+
+def _links_between(placed: DataFrame, texts: DataFrame, bodies: DataFrame, threshold: float, tolerance: float) -> DataFrame:
+    """Links that join the classes of ``placed`` (``bucket``, ``text``, ``class_id``) wherever two texts of a bucket are similar enough.
+
+    Only buckets with several classes are looked at. The texts of the largest class meet those of the others, and these
+    one another, in cells of two blocks. A cell returns links, never its pairs.
+    """
+    sized = placed.join(bodies.select("text", F.length("body").alias("bytes")), "text")
+    per_class = sized.groupBy("bucket", "class_id").agg(F.count(F.lit(1)).alias("n"), F.sum("bytes").alias("bytes"))
+    largest = F.max(F.struct("n", "class_id", "bytes"))
+    buckets = per_class.groupBy("bucket").agg(largest.alias("head"), F.sum("n").alias("n"), F.sum("bytes").alias("bytes"))
+    blocks = lambda n, size: F.greatest(F.ceil(n / BLOCK_TEXTS), F.ceil(size / BLOCK_BYTES))
+    apart = blocks(F.col("n") - F.col("head.n"), F.col("bytes") - F.col("head.bytes")).alias("apart")
+    several = buckets.where("n > head.n").select("bucket", F.col("head.class_id").alias("head"), apart, blocks(F.col("head.n"), F.col("head.bytes")).alias("rest"))
+    dealt = placed.join(staged(several, "near"), "bucket").withColumn("outside", F.col("class_id") != F.col("head"))
+    hashed = F.xxhash64("text")
+    dealt = dealt.withColumn("block", F.when(F.col("outside"), F.pmod(hashed, "apart")).otherwise(F.col("apart") + F.pmod(hashed, "rest")))
+    partners = F.when(F.col("outside"), F.col("apart") + F.col("rest")).otherwise(F.col("apart"))
+    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), partners - 1)))
+    met = met.select("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "class_id", "text")
+    cell = ["bucket", "low", "high"]
+    full = met.join(texts.select("text", "sig"), "text").join(bodies, "text").repartition(*cell).sortWithinPartitions(*cell)
+    return staged(full.mapInPandas(_join(threshold, tolerance), "a long, b long"), "near")
+
+
 def _links_per_text(classes: DataFrame, bodies: DataFrame, threshold: float) -> DataFrame:
     """``text`` and ``n_links``, the number of texts of its class that are similar enough.
 
@@ -209,7 +282,7 @@ def _links(pairs: DataFrame, texts: DataFrame, bodies: DataFrame, threshold: flo
 def _classes(documents: DataFrame, threshold: float, tolerance: float) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Each document's ``content``; each content's ``text`` and, where it has links, ``class``; the bodies of compared texts."""
     texts = documents.select("doc_id", F.encode(whole("text"), "UTF-8").alias("body"))
-    sketches = staged(texts.mapInPandas(_sketch, "doc_id long, content binary, signature binary"), "near")
+    sketches = staged(texts.mapInArrow(_sketch, "doc_id long, content binary, signature binary"), "near")
     different = sketches.where("content is not null and doc_id is not null").groupBy("content")
     different = different.agg(F.min("doc_id").alias("text"), F.first("signature").alias("sig"))
     different = staged(different, "near")
@@ -226,15 +299,8 @@ def _classes(documents: DataFrame, threshold: float, tolerance: float) -> tuple[
     links = _links(pairs.distinct(), different, bodies, threshold, tolerance)
 
     classes = connected_components(links).toDF("text", "class")
-    placed = members.join(classes, "text", "left").withColumn("class", F.coalesce("class", "text"))
-    sizes = placed.groupBy("bucket", "class").agg(F.count(F.lit(1)).alias("n"))
-    heads = sizes.groupBy("bucket").agg(F.max_by("class", F.struct("n", "class")).alias("head"))
-    placed = staged(placed.join(heads, "bucket").select("bucket", "text", "class", (F.col("class") != F.col("head")).alias("apart")), "near")
-    apart = placed.where("apart").select("bucket", F.col("text").alias("a"), F.col("class").alias("class_a"))
-    others = placed.select("bucket", F.col("text").alias("b"), F.col("class").alias("class_b"), F.col("apart").alias("both"))
-    between = apart.join(others, "bucket").where("class_a <> class_b and (not both or a < b)")
-    more = _links(between.select("a", "b").distinct(), different, bodies, threshold, tolerance)
-
+    placed = members.join(classes, "text", "left").select("bucket", "text", F.coalesce("class", "text").alias("class_id"))
+    more = _links_between(staged(placed, "near"), different, bodies, threshold, tolerance)
     links = links.union(more.select(F.least("a", "b"), F.greatest("a", "b"))).distinct()
     classes = connected_components(links).toDF("text", "class")
     return sketches, staged(different.select("content", "text").join(classes, "text", "left"), "near"), bodies
