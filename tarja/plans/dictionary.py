@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tarja.functions import rules
 from tarja.functions.text import fold_accents
-from tarja.operators import names, tagger
+from tarja.operators import misspelled, names, tagger
 from tarja.operators.quality import approx_distinct_client_names as approx_distinct
 from tarja.session import spread
 from tarja.sources.tables import read_name_frequencies, read_table, table_path
@@ -82,6 +82,14 @@ def directory_names_masked(spark: SparkSession, base_dir: str) -> DataFrame:
     return names.mask_names(df, ["text"], names.build_name_dictionary(spark, harvested=noted))
 
 
+def misspelled_client_names_masked(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Transcript text with identifiers masked and every name of the client directory replaced, even if one letter is wrong."""
+    df = spread(read_table(spark, base_dir, "transcripts").select("id_unico", "text"))
+    noted = read_table(spark, base_dir, "client_directory").select(F.col("full_name").alias("name"))
+    dictionary = names.build_name_dictionary(spark, harvested=noted)
+    return misspelled.mask_misspelled_names(df.withColumn("text", rules.mask_all("text")), ["text"], dictionary)
+
+
 def client_names_masked(spark: SparkSession, base_dir: str) -> DataFrame:
     """Folded transcript text with only the harvested client names replaced."""
     transcripts = spread(read_table(spark, base_dir, "transcripts"))

@@ -1,12 +1,16 @@
-"""Privacy jobs: how identifiable the registry's callers are, and erasure from a stored export."""
+"""Privacy jobs: how identifiable the registry's callers are, what may be published about them, and erasure."""
 
 from __future__ import annotations
 
 import os
+import secrets
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tarja.functions.hashing import sha_hex
+from tarja.functions.stand_ins import stand_in_cpf, stand_in_phone
+from tarja.operators.anonymity import LOCAL_ROWS, indistinct_classes
 from tarja.operators.identity import caller_identity_groups
 from tarja.plans.callers import IDENTITY_GROUPS_SQL
 from tarja.plans.export import anonymized_rows
@@ -17,6 +21,16 @@ from tarja.sources.tables import read_table
 # A class of callers alike in birth date and postal code hides a person from this many on.
 LEAST_PEOPLE = 5
 EXPORT_PARTITION = "load_date"
+# Queues and months in which one person may count, and how much they may change the odds of any published result: e to this power.
+COUNTED_PER_PERSON = 6
+PRIVACY_LOSS = 1.0
+STAND_IN_KEY_CONF = "tarja.stand_in.key"
+
+
+def postal_code(cep: str) -> Column:
+    """The eight digits of a postal code, else null."""
+    digits = F.regexp_replace(cep, "[^0-9]", "")
+    return F.when(F.length(digits) == 8, digits)
 
 
 def reidentification_risk(callers: DataFrame, least_people: int = LEAST_PEOPLE) -> DataFrame:
@@ -25,8 +39,7 @@ def reidentification_risk(callers: DataFrame, least_people: int = LEAST_PEOPLE)
     Level 1 has the birth date and the full postal code; levels 2 to 4 keep ever less of both.
     People are identity groups, so someone registered twice counts once.
     """
-    digits = F.regexp_replace("cep", "[^0-9]", "")
-    code = F.when(F.length(digits) == 8, digits)
+    code = postal_code("cep")
     decade = F.floor(F.year("birth_date") / 10).cast("string")
     levels = [
         (F.col("birth_date").cast("string"), code),
@@ -80,6 +93,100 @@ def erase_files(spark: SparkSession, export_path: str, files: DataFrame) -> int:
     return sum(row["n"] for row in found)
 
 
+def k_anonymous_registry(callers: DataFrame, least_people: int = LEAST_PEOPLE, local_rows: int = LOCAL_ROWS) -> DataFrame:
+    """Callers under a hash, with ranges of birth dates and postal codes that at least ``least_people`` people share.
+
+    Ranges are null where the caller's own value is. Callers that lack the same values are kept apart from others, and
+    left out if they are too few people. Someone registered twice is one person.
+    """
+    rows = callers.join(caller_identity_groups(callers).distinct(), "caller_id", "left").select(
+        sha_hex("caller_id").alias("caller_hash"),
+        F.col("group_id").alias("person"),
+        F.unix_date("birth_date").cast("long").alias("first"),
+        postal_code("cep").cast("long").alias("second"),
+    )
+    rows = snapshot_of(indistinct_classes(rows, least_people, local_rows))
+    date = lambda days: F.date_from_unix_date(days.cast("int"))
+    code = lambda number: F.lpad(number.cast("string"), 8, "0")
+    ranges = rows.groupBy("part").agg(
+        date(F.min("first")).alias("birth_from"),
+        date(F.max("first")).alias("birth_to"),
+        code(F.min("second")).alias("cep_from"),
+        code(F.max("second")).alias("cep_to"),
+        F.countDistinct("person").alias("people"),
+    )
+    return rows.select("caller_hash", "part").join(ranges, "part").drop("part")
+
+
+def snapshot_of(rows: DataFrame) -> DataFrame:
+    """``rows`` written to shared storage once, as later steps read them twice."""
+    return sinks.snapshot(rows, fresh_dir(rows.sparkSession, "privacy"))
+
+
+def geometric_noise(secret: str, scale: float, *keys: str) -> Column:
+    """A whole random number with two-sided geometric distribution, drawn from a secret and the row's keys.
+
+    A row's number is the same however often its task runs, so retries give nothing more away.
+    """
+
+    def waiting(side: str) -> Column:
+        digest = F.sha2(F.concat_ws("|", F.lit(secret), F.lit(side), *keys), 256)
+        uniform = (F.conv(F.left(digest, F.lit(13)), 16, 10).cast("double") + 1) / float(16**13)
+        return F.floor(-F.log(uniform) * scale)
+
+    return waiting("+") - waiting("-")
+
+
+def private_call_counts(callers: DataFrame, recordings: DataFrame, secret: str, counted: int = COUNTED_PER_PERSON, loss: float = PRIVACY_LOSS) -> DataFrame:
+    """People who called, per queue and month, with noise that hides any single person.
+
+    A person counts in at most ``counted`` queues and months, chosen by a digest, so all figures together change by no more than that when
+    the person is taken away. Noise of that scale keeps the odds of every result within a factor of e to the power ``loss``.
+    Every queue has a row for every month between the first and the last recording. ``secret`` must be new for each publication.
+    """
+    month = F.date_format(F.to_utc_timestamp("started_at", F.current_timezone()), "yyyy-MM")
+    calls = recordings.select("caller_id", "queue", month.alias("month"))
+    people = caller_identity_groups(callers).distinct()
+    pairs = calls.join(people, "caller_id").select("group_id", "queue", "month").distinct()
+    drawn = Window.partitionBy("group_id").orderBy(F.sha2(F.concat_ws("|", "group_id", "queue", "month"), 256))
+    true_counts = pairs.withColumn("place", F.row_number().over(drawn)).where(F.col("place") <= counted)
+    true_counts = true_counts.groupBy("queue", "month").agg(F.count(F.lit(1)).alias("people"))
+    ends = calls.agg(*(F.to_date(end("month"), "yyyy-MM") for end in (F.min, F.max))).first()
+    months = F.sequence(*(F.lit(end).cast("date") for end in ends), F.expr("interval 1 month"))
+    every = recordings.select("queue").distinct().select("queue", F.explode(months).alias("day"))
+    every = every.select("queue", F.date_format("day", "yyyy-MM").alias("month"))
+    noise = geometric_noise(secret, counted / loss, "queue", "month")
+    return every.join(true_counts, ["queue", "month"], "left").select("queue", "month", (F.coalesce("people", F.lit(0)) + noise).alias("people"))
+
+
+def publish_k_anonymous_callers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The caller registry with birth dates and postal codes as coarse as five people need; written, then read back."""
+    published = k_anonymous_registry(read_table(spark, base_dir, "callers"))
+    return sinks.snapshot(published, fresh_dir(spark, "publish_k_anonymous_callers"))
+
+
+def publish_private_call_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many people called each queue per month, with fresh noise in every publication."""
+    tables = (read_table(spark, base_dir, name) for name in ("callers", "recordings"))
+    return private_call_counts(*tables, secret=secrets.token_hex(32))
+
+
+def with_stand_ins(callers: DataFrame, key: str, back: bool = False) -> DataFrame:
+    """``caller_id``, ``cpf`` and ``phone`` with realistic stand-ins for the numbers; ``back`` restores the originals."""
+    return callers.select(
+        "caller_id", stand_in_cpf(F.col("cpf"), key, back).alias("cpf"), stand_in_phone(F.col("phone"), key, back).alias("phone")
+    )
+
+
+def pseudonymize_caller_numbers(spark: SparkSession, base_dir: str, key: str | None = None) -> DataFrame:
+    """Callers with stand-ins for CPFs and phones, for test systems.
+
+    The secret key is an argument or the session's ``tarja.stand_in.key``; without either, a public one serves for trials.
+    """
+    key = key or spark.conf.get(STAND_IN_KEY_CONF, None) or "public key for trials"
+    return with_stand_ins(read_table(spark, base_dir, "callers"), key)
+
+
 def caller_reidentification_risk(spark: SparkSession, base_dir: str) -> DataFrame:
     """How coarse birth date and postal code must be before the registry singles no one out."""
     return reidentification_risk(read_table(spark, base_dir, "callers"))
