@@ -10,6 +10,8 @@ that validate them behave as they do with the originals. Punctuation stays where
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +19,11 @@ ROUNDS = 10
 PHONE_DIGITS = 8
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out a single time, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _digest(key: str, purpose: str, number: Column, value: Column) -> Column:
     """A keyed pseudo-random number below 16^12; ``number`` is the round."""
     message = F.concat_ws(":", F.lit(key), F.lit(purpose), number.cast("string"), value.cast("string"))
@@ -52,8 +59,8 @@ def check_digits(base: Column) -> Column:
         F.lit(0),
         lambda total, place: total + (most + 1 - place) * F.substring(digits, place, F.lit(1)).cast("int"),
     )
-    first = weighed(base, 10) * 10 % 11 % 10
-    return first * 10 + weighed(F.concat(base, first.cast("string")), 11) * 10 % 11 % 10
+    second = lambda first: first * 10 + weighed(F.concat(base, first.cast("string")), 11) * 10 % 11 % 10
+    return _once(weighed(base, 10) * 10 % 11 % 10, second)
 
 
 def _padded(number: Column, digits: int) -> Column:
@@ -80,19 +87,28 @@ def stand_in_cpf(cpf: Column, key: str, back: bool = False) -> Column:
     The last two digits differ from the right ones by a number from 0 to 99. Right ones, at 0, stay right; other
     differences are shifted among themselves, by a digest that both directions know.
     """
-    digits = digits_of(cpf)
-    base, last = F.left(digits, F.lit(9)), F.right(digits, F.lit(2)).cast("int")
-    other = _padded(permuted(base.cast("long"), 9, key, "cpf", back), 9)
-    off = F.pmod(last - check_digits(base), F.lit(100))
-    shift = _digest(key, "cpf check", F.lit(0), base if back else other) % 99
-    moved = F.when(off == 0, 0).otherwise(F.pmod(off - 1 + (-1 if back else 1) * shift, F.lit(99)) + 1)
-    whole = F.concat(other, _padded(F.pmod(check_digits(other) + moved, F.lit(100)), 2))
-    return F.when(F.length(digits) == 11, _with_digits(cpf, whole))
+
+    def checked(base: Column, last: Column, other: Column) -> Column:
+        off = F.pmod(last - check_digits(base), F.lit(100))
+        shift = _digest(key, "cpf check", F.lit(0), base if back else other) % 99
+        moved = F.when(off == 0, 0).otherwise(F.pmod(off - 1 + (-1 if back else 1) * shift, F.lit(99)) + 1)
+        return F.concat(other, _padded(F.pmod(check_digits(other) + moved, F.lit(100)), 2))
+
+    def written(digits: Column) -> Column:
+        base, last = F.left(digits, F.lit(9)), F.right(digits, F.lit(2)).cast("int")
+        other = _padded(permuted(base.cast("long"), 9, key, "cpf", back), 9)
+        return _once(_once(other, lambda other: checked(base, last, other)), lambda whole: _with_digits(cpf, whole))
+
+    return _once(digits_of(cpf), lambda digits: F.when(F.length(digits) == 11, written(digits)))
 
 
 def stand_in_phone(phone: Column, key: str, back: bool = False) -> Column:
     """A stand-in with other last 8 digits, or with ``back`` its original. Null with fewer digits."""
-    digits = digits_of(phone)
-    last = F.right(digits, F.lit(PHONE_DIGITS)).cast("long")
-    whole = F.concat(F.left(digits, F.length(digits) - PHONE_DIGITS), _padded(permuted(last, PHONE_DIGITS, key, "phone", back), PHONE_DIGITS))
-    return F.when(F.length(digits) >= PHONE_DIGITS, _with_digits(phone, whole))
+
+    def written(digits: Column) -> Column:
+        last = F.right(digits, F.lit(PHONE_DIGITS)).cast("long")
+        other = _padded(permuted(last, PHONE_DIGITS, key, "phone", back), PHONE_DIGITS)
+        whole = F.concat(F.left(digits, F.length(digits) - PHONE_DIGITS), other)
+        return _once(whole, lambda whole: _with_digits(phone, whole))
+
+    return _once(digits_of(phone), lambda digits: F.when(F.length(digits) >= PHONE_DIGITS, written(digits)))
