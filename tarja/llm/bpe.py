@@ -222,9 +222,10 @@ def encoded(documents: DataFrame, vocabulary_path: str | None = None, id_col: st
                 part = batch.iloc[at : at + BATCH_TEXTS]
                 yield pd.DataFrame({"doc_id": part["doc_id"], "ids": list(encode(part["text"]))})
 
-    texts = documents.select(F.col(id_col).alias("doc_id"), whole(text_col).alias("text"))
-    id_type = texts.schema["doc_id"].dataType.simpleString()
-    tokens = texts.mapInPandas(run, f"doc_id {id_type}, ids binary")
+    # As text, ids of any size stay whole next to null ones.
+    texts = documents.select(F.col(id_col).cast("string").alias("doc_id"), whole(text_col).alias("text"))
+    tokens = texts.mapInPandas(run, "doc_id string, ids binary")
+    tokens = tokens.withColumn("doc_id", F.col("doc_id").cast(documents.schema[id_col].dataType))
     return tokens.withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
 
 

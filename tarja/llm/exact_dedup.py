@@ -123,13 +123,15 @@ def find_copies(
 
 
 def drop_copies(documents: DataFrame) -> DataFrame:
-    """The documents without those whose text repeats one of a smaller id; all columns stay."""
+    """One document of each text, that with the smallest id; all columns stay. Of repeated rows, one stays."""
     spark = documents.sparkSession
     index = build_index(documents, fresh_dir(spark, "exact_dedup"))
     first = index.select(F.col("digest").alias("_digest"), F.col("keep_id").alias("_keep_id"))
     rows = documents.select(F.struct("*").alias("_row"), F.sha2(normalised("text"), 256).alias("_digest"))
     matched = F.col("_row.doc_id").eqNullSafe(F.col("_keep_id"))
-    return rows.join(first, "_digest").where(matched).select("_row.*")
+    # The join leaves equal texts side by side, so numbering them moves nothing.
+    place = F.row_number().over(Window.partitionBy("_digest").orderBy("_digest"))
+    return rows.join(first, "_digest").where(matched).withColumn("_place", place).where("_place = 1").select("_row.*")
 
 
 def document_copies(spark: SparkSession, base_dir: str) -> DataFrame:
