@@ -149,4 +149,5 @@ def judged(pages: DataFrame, rules: DataFrame, otherwise: str = "allow", url_col
 def judged_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Host, path, rule and verdict of every page's address."""
     rules = spark.createDataFrame(PAGE_RULES, "host string, path string, verdict string")
-    return judged(read_table(spark, base_dir, "pages").select("page_id", "url"), rules)
+    verdicts = judged(read_table(spark, base_dir, "pages").select("page_id", "url"), rules)
+    return verdicts.select("page_id", "host", "path", "rule", "verdict")
