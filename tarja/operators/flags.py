@@ -1,22 +1,25 @@
 """Pattern flags: tag text with the rules whose regular expression occurs in it.
 
-Rules come from a small configuration table. They are fetched once, after a
-size check, and compiled into literal expressions, so every task evaluates
-them natively with cached compiled patterns; nothing pairs rows with rules
-through a join. Patterns are Java regular expressions with Unicode character
+Rules come from a configuration table. They are fetched once and compiled into
+literal expressions, so every task evaluates them natively with cached compiled
+patterns; nothing pairs rows with rules through a join. Long rule lists are
+applied in batches. Patterns are Java regular expressions with Unicode character
 classes and LF-only line ends.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarja.functions.text import invalid_patterns, unicode_pattern
 
-MAX_RULES = 10_000
+# Rules that one expression or one pass over the texts holds.
+BATCH_RULES = 500
 
 
 @dataclass(frozen=True)
@@ -26,17 +29,9 @@ class FlagRule:
     topic: str
 
 
-def enabled_rules(rules: DataFrame, max_rules: int = MAX_RULES) -> list[FlagRule]:
-    """The enabled rules, ordered by id; refuses a rule table larger than ``max_rules``."""
-    rows = (
-        rules.where(F.col("enabled"))
-        .select("rule_id", "pattern", "topic")
-        .orderBy("rule_id")
-        .limit(max_rules + 1)
-        .collect()
-    )
-    if len(rows) > max_rules:
-        raise ValueError(f"more than {max_rules} enabled rules; split the rule table")
+def enabled_rules(rules: DataFrame) -> list[FlagRule]:
+    """The enabled rules, ordered by id."""
+    rows = rules.where(F.col("enabled")).select("rule_id", "pattern", "topic").orderBy("rule_id").collect()
     found = [FlagRule(r["rule_id"], r["pattern"], r["topic"]) for r in rows]
     bad = invalid_patterns(rules.sparkSession, [unicode_pattern(r.pattern) for r in found if r.pattern is not None])
     if bad:
@@ -56,17 +51,29 @@ def matched_rule_ids(text: Column, rules: list[FlagRule]) -> Column:
     usable = [r for r in rules if r.pattern is not None]
     if not usable:
         return F.when(text.isNotNull(), F.array().cast("array<bigint>"))
-    hits = F.array(*[F.when(rule_match(text, r), F.lit(r.rule_id).cast("bigint")) for r in usable])
-    return F.when(text.isNotNull(), F.array_sort(F.array_compact(hits)))
+
+    def hits(batch: list[FlagRule]) -> Callable[[Column], Column]:
+        return lambda t: F.array_compact(F.array(*[F.when(rule_match(t, r), F.lit(r.rule_id).cast("bigint")) for r in batch]))
+
+    if len(usable) <= BATCH_RULES:
+        found = hits(usable)(text)
+    else:
+        # Inside a lambda, generated code stays within what the JVM takes as one method.
+        batches = [usable[at : at + BATCH_RULES] for at in range(0, len(usable), BATCH_RULES)]
+        found = F.flatten(F.concat(*[F.transform(F.array(text), hits(batch)) for batch in batches]))
+    return F.when(text.isNotNull(), F.array_sort(found))
 
 
 def rule_match_counts(df: DataFrame, rules: list[FlagRule], text: str = "text") -> DataFrame:
     """Per rule: rows whose text the rule matches, and rows with null text.
 
-    One pass with one conditional count per rule; the counts are then turned
-    into one row per rule.
+    One pass per batch of rules with one conditional count per rule; the counts are
+    then turned into one row per rule.
     """
     spark = df.sparkSession
+    if len(rules) > BATCH_RULES:
+        parts = [rule_match_counts(df, rules[at : at + BATCH_RULES], text) for at in range(0, len(rules), BATCH_RULES)]
+        return reduce(DataFrame.unionByName, parts)
     if not rules:
         return spark.createDataFrame([], "rule_id bigint, topic string, matched_rows bigint, null_text_rows bigint")
     t = F.col(text)
