@@ -42,16 +42,14 @@ def matchable_entries(entries: Iterable[str | None]) -> list[str]:
     return sorted({e for e in entries if e and _is_word_char(e[0])})
 
 
-def keyword_pattern(entries: Iterable[str | None]) -> str | None:
-    """The trie-shaped Java pattern for lower-cased entries, or None when nothing can match."""
+def alternatives(entries: Iterable[str]) -> str:
+    """A Java pattern for any of the non-empty ``entries``, longest first, laid out as a trie; '' without entries."""
     trie: dict = {}
-    for entry in matchable_entries(entries):
+    for entry in entries:
         node = trie
         for ch in entry:
             node = node.setdefault(ch, {})
         node[_END] = {}
-    if not trie:
-        return None
 
     def emit(node: dict) -> str:
         branches = [_escape(ch) + emit(child) for ch, child in sorted(node.items()) if ch != _END]
@@ -64,7 +62,13 @@ def keyword_pattern(entries: Iterable[str | None]) -> str | None:
             return body + "?"
         return body
 
-    return f"(?i)(?<![{WORD_CLASS}])(?:{emit(trie)})(?![{WORD_CLASS}])"
+    return emit(trie)
+
+
+def keyword_pattern(entries: Iterable[str | None]) -> str | None:
+    """The trie-shaped Java pattern for lower-cased entries, or None when nothing can match."""
+    body = alternatives(matchable_entries(entries))
+    return f"(?i)(?<![{WORD_CLASS}])(?:{body})(?![{WORD_CLASS}])" if body else None
 
 
 def replace_keywords(col: Column | str, pattern: str | None, placeholder: str = NAME_PLACEHOLDER) -> Column:

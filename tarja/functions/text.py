@@ -5,12 +5,14 @@ from __future__ import annotations
 import unicodedata
 from collections.abc import Callable
 from functools import reduce
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from tarja.functions.keywords import alternatives
 from tarja.functions.rules import WORD_CHAR, with_unicode_boundaries
 
 ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -23,6 +25,8 @@ NOISE_PATTERNS = ("confidential", r"cpf|cnpj", "telefone", r"(https|http|www)\w+
 # Replacements nested in one expression. Longer chains grow too deep for the optimizer,
 # so lists are applied in steps of this many.
 PATTERNS_PER_STEP = 100
+# Plain words that one pattern holds.
+WORDS_PER_PATTERN = 20_000
 
 
 def _col(col: Column | str) -> Column:
@@ -79,20 +83,33 @@ def filter_empty(col: Column | str) -> Column:
     return c.isNotNull() & (c != F.lit("")) & (c != F.lit(" "))
 
 
-def _whole_word(word: str) -> str:
-    if word and all(ch.isalpha() or ch in "0123456789" for ch in word):
-        # A plain word is found first; only then is the character before it looked at.
-        return rf"(?i){word}(?<!{WORD_CHAR}{word})(?!{WORD_CHAR})"
-    return with_unicode_boundaries(rf"(?i)\b{word}\b")
+def _is_plain(word: str) -> bool:
+    return word != "" and all(ch.isalpha() or ch in "0123456789" for ch in word)
+
+
+def _any_whole_word(words: list[str]) -> str:
+    """One pattern for several plain words."""
+    if len(words) == 1:
+        # A single word is found first; only then is the character before it looked at.
+        return rf"(?i){words[0]}(?<!{WORD_CHAR}{words[0]})(?!{WORD_CHAR})"
+    return rf"(?i)(?<!{WORD_CHAR})(?:{alternatives(words)})(?!{WORD_CHAR})"
 
 
 def word_patterns(words: list[str]) -> list[str]:
     """Deletion patterns for a word list: each word as ``(?i)\\b<word>\\b``, then the fixed noise patterns.
 
     Words are regular-expression fragments and are used unescaped, so ``a|b`` is
-    anchored only at its outer ends.
+    anchored only at its outer ends. Plain words that follow one another share a pattern: deleting
+    one whole word neither makes nor breaks another, so their order does not matter.
     """
-    return [_whole_word(w) for w in words] + list(NOISE_PATTERNS)
+    patterns = []
+    for plain, run in groupby(words, _is_plain):
+        run = list(run)
+        if plain:
+            patterns += [_any_whole_word(run[at : at + WORDS_PER_PATTERN]) for at in range(0, len(run), WORDS_PER_PATTERN)]
+        else:
+            patterns += [with_unicode_boundaries(rf"(?i)\b{word}\b") for word in run]
+    return patterns + list(NOISE_PATTERNS)
 
 
 def delete_patterns(df: DataFrame, column: str, patterns: list[str]) -> DataFrame:

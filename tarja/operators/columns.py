@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 DATE_PART_COLUMNS = ("P_YEAR", "P_MONTH", "P_DAY")
 
@@ -58,12 +58,16 @@ def preview(df: DataFrame, order_by: list[str] | None = None, limit: int = 20) -
 def global_rank(df: DataFrame, order: list, name: str) -> DataFrame:
     """``df`` with a 1-based position column ``name`` in the total order ``order``.
 
-    The rows are range-partitioned and sorted by Spark; each sorted partition is
-    then numbered from an offset that Spark derives from the partition sizes, so
-    no task ever holds more than its own partition. The order should be total
-    (break ties) for positions to be repeatable.
+    The rows are range-partitioned and sorted by Spark. A row's place within its
+    partition is then raised by the sizes of the partitions before it, so nothing but
+    one count per partition is brought together. The order should be total (break
+    ties) for positions to be repeatable.
     """
-    ordered = df.orderBy(*order)
-    schema = StructType(list(ordered.schema.fields) + [StructField(name, LongType(), False)])
-    ranked = ordered.rdd.zipWithIndex().map(lambda pair: (*pair[0], pair[1] + 1))
-    return df.sparkSession.createDataFrame(ranked, schema)
+    # The high bits of the id are the partition, the low 33 bits the place in it.
+    placed = df.orderBy(*order).withColumn("_at", F.monotonically_increasing_id()).persist(StorageLevel.DISK_ONLY)
+    part = F.shiftright("_at", 33)
+    sizes = placed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
+    before = F.sum("_rows").over(Window.orderBy("_part")) - F.col("_rows")
+    starts = F.broadcast(sizes.select("_part", before.alias("_before")))
+    place = F.col("_at").bitwiseAND(F.lit((1 << 33) - 1)) + F.col("_before") + 1
+    return placed.withColumn("_part", part).join(starts, "_part").select(*[F.col(f"`{c}`") for c in df.columns], place.alias(name))

@@ -10,9 +10,10 @@ Masking has two plans, chosen by a bounded size check on the dictionary:
   regular expression that every task evaluates natively on its own rows, with
   no shuffle;
 * beyond that (harvested dictionaries grow with the data), each distinct text is
-  joined with the dictionary: first by the words that begin an entry, then, only
-  from those words on, by word n-grams of the entries' lengths. The
-  leftmost-longest non-overlapping hits are stitched back per text.
+  joined with the dictionary: first by the words that begin an entry, which settles
+  entries of one word, then, only from those words on, by word n-grams of the longer
+  entries' lengths. The leftmost-longest non-overlapping hits are stitched back per
+  text. Common words, phrases and repeated texts are divided over many tasks.
 
 Both plans give identical results.
 """
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from tarja.functions.keywords import NAME_PLACEHOLDER, keyword_matches, keyword_pattern, replace_keywords
 from tarja.functions.text import ascii_lower, fold_accents, trim_white_space
 from tarja.operators.columns import global_rank
+from tarja.operators.spread_join import join_spread
 
 DEFAULT_MAX_PATTERN_ENTRIES = 50_000
 
@@ -181,8 +183,8 @@ def _join_spans(texts: DataFrame, dictionary: DataFrame) -> DataFrame:
 
     # Which words of each text begin an entry, and how long those entries are.
     words = F.array_distinct(F.regexp_extract_all(ascii_lower("t"), F.lit("[A-Za-z0-9_]+"), F.lit(0)))
-    begun = texts.select("tid", F.explode(words).alias("word")).join(lengths, "word").groupBy("tid")
-    begun = begun.agg(F.collect_set(F.struct("word", "lengths")).alias("found"))
+    begun = join_spread(texts.select("tid", F.explode(words).alias("word")), lengths, "word", "tid")
+    begun = begun.groupBy("tid").agg(F.collect_set(F.struct("word", "lengths")).alias("found"))
     rows = texts.join(begun, "tid").select(
         "tid", _tokens(ascii_lower("t")).alias("tok"), F.map_from_entries("found").alias("starts")
     )
@@ -204,11 +206,13 @@ def _join_spans(texts: DataFrame, dictionary: DataFrame) -> DataFrame:
     places = F.transform(tok, lambda x, i: F.struct(i.alias("pos"), F.try_element_at(starts, x).alias("lengths")))
     places = F.filter(places, lambda place: place["lengths"].isNotNull())
     cands = rows.select("tid", F.explode(F.flatten(F.transform(places, grams))).alias("c")).select("tid", "c.*")
-    hits = (
-        cands.join(entries.drop("word"), ["key", "n"])
-        .where(F.col("ends_word") | F.col("next_free"))
-        .select("tid", "pos", F.col("n").alias("len"))
-    )
+    cands = _kept(cands)
+    # A word that begins an entry of one token is that entry; only longer ones are looked up.
+    phrases = entries.where("n > 1").select("key", "ends_word")
+    longer = join_spread(cands.where("n > 1"), phrases, "key", F.struct("tid", "pos"))
+    longer = longer.where(F.col("ends_word") | F.col("next_free"))
+    hits = cands.where("n = 1").select("tid", "pos", "n").unionByName(longer.select("tid", "pos", "n"))
+    hits = hits.withColumnRenamed("n", "len")
     grouped = hits.groupBy("tid").agg(
         F.sort_array(F.collect_set(F.struct(F.col("pos"), (-F.col("len")).alias("neg")))).alias("c")
     )
@@ -253,7 +257,7 @@ def _stitch(text: Column, spans: Column, placeholder: str) -> Column:
 
 
 def _kept(df: DataFrame) -> DataFrame:
-    """Keep ``df`` on the executors' disks, as the join plan reads it twice.
+    """Keep ``df`` on the executors' disks, as the join plan reads it several times.
 
     The upstream work (masks, folding) then runs once, and text whose names are
     not masked yet never reaches shared storage. A lost executor's part is
@@ -264,7 +268,7 @@ def _kept(df: DataFrame) -> DataFrame:
 
 def _replace_by_join(df: DataFrame, columns: list[str], dictionary: DataFrame, placeholder: str) -> DataFrame:
     digests = {c: f"__tid_{i}" for i, c in enumerate(columns)}
-    keyed = df
+    keyed = df.withColumn("__row", F.monotonically_increasing_id())
     for c, tid in digests.items():
         keyed = keyed.withColumn(tid, F.sha2(F.col(c), 256))
     keyed = _kept(keyed)
@@ -276,7 +280,7 @@ def _replace_by_join(df: DataFrame, columns: list[str], dictionary: DataFrame, p
     out = keyed
     for c, tid in digests.items():
         sp = spans.select(F.col("tid").alias(tid), F.col("spans").alias(f"{tid}_s"))
-        out = out.join(sp, tid, "left").withColumn(c, _stitch(F.col(c), F.col(f"{tid}_s"), placeholder))
+        out = join_spread(out, sp, tid, "__row", "left").withColumn(c, _stitch(F.col(c), F.col(f"{tid}_s"), placeholder))
         out = out.drop(tid, f"{tid}_s")
     return out.select(*df.columns)
 
@@ -332,11 +336,11 @@ def name_hits(
     if resolved.is_pattern:
         matched = df.select(F.transform(keyword_matches(text, resolved.pattern), ascii_lower).alias("m"))
     else:
-        rows = df.select(text.alias("t")).where(F.col("t").isNotNull()).withColumn("tid", F.sha2("t", 256))
-        rows = _kept(rows)
+        rows = df.select(text.alias("t"), F.monotonically_increasing_id().alias("row"))
+        rows = _kept(rows.where(F.col("t").isNotNull()).withColumn("tid", F.sha2("t", 256)))
         spans = _join_spans(rows.select("tid", "t").distinct(), resolved.table)
         ltok = _tokens(ascii_lower(F.col("t")))
-        matched = rows.join(spans, "tid", "left").select(
+        matched = join_spread(rows, spans, "tid", "row", "left").select(
             F.transform(
                 F.coalesce("spans", F.array().cast("array<struct<pos:int,len:int>>")),
                 lambda s: F.array_join(F.slice(ltok, s["pos"] + 1, s["len"]), ""),

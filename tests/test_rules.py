@@ -114,6 +114,27 @@ def test_remove_words_takes_long_lists_in_order(spark):
     assert column_values(text.remove_words(df, "t", words)) == ["   x", "", None]
 
 
+def test_plain_words_together_equal_one_after_another(spark):
+    words = ["de", "DA", "é", "casa", "cas", "a", "x1", "1", "são"]
+    lines = ["De casa da Casa-cas a_a a.a", "é É éa x1 x11 1,1", "São são SãO casas", "", None, "de", "a de a"]
+    df = one_column(spark, lines)
+    apart = text.delete_patterns(df, "t", [p for w in words for p in text.word_patterns([w])[:1]])
+    together = text.delete_patterns(df, "t", text.word_patterns(words)[:1])
+    assert column_values(together) == column_values(apart)
+
+
+def test_noise_word_lists_have_no_limit(spark):
+    from tarja.operators import noise
+
+    made = spark.range(100_002).selectExpr(
+        "id as word_id", "concat('w', id) as word", "'pt' as lang", "'x' as list_name", "timestamp_seconds(id) as added_at"
+    )
+    words = noise.noise_word_list(made)
+    assert len(words) == 100_002 and words[:2] == ["w0", "w1"]
+    df = one_column(spark, ["a w100001 b w5 w100002", None])
+    assert column_values(text.remove_words(df, "t", words)) == ["a  b  w100002", None]
+
+
 def test_contains_pattern(spark):
     df = spark.createDataFrame(
         [(0, "caa", "a+"), (1, "a", "z"), (2, None, "a"), (3, "é", r"^\w+$"), (4, "x", None)],
