@@ -56,15 +56,19 @@ WORD_CHAR = r"[\p{L}\p{Nd}_]"
 UNICODE_BOUNDARY = rf"(?:(?<={WORD_CHAR})(?!{WORD_CHAR})|(?<!{WORD_CHAR})(?={WORD_CHAR}))"
 
 # A letter, digit or class of them that must occur, right after or right before a boundary.
-# With a word character on one side, only the other side is left to check.
-SURE_AHEAD = re.compile(r"(?:\\[dw]|[A-Za-z0-9])(?![*?]|\{0)")
-SURE_BEHIND = re.compile(r"(?:\\[dw]|(?<!\\)[A-Za-z0-9])(?:\{[1-9][0-9]*(?:,[0-9]*)?\}|\+)?\Z")
+# With a word character on one side, only the other side is left to check. The same holds for a space.
+LETTERS = "A-Za-z0-9À-ÖØ-öø-ɏ"
+SURE_AHEAD = re.compile(rf"(?:\\[dw]|[{LETTERS}])(?![*?]|\{{0)")
+SPACE_AHEAD = re.compile(r" (?![*?]|\{0)")
+SURE_BEHIND = re.compile(rf"(?:\\[dw]|(?<!\\)(?:[{LETTERS}]|\[[{LETTERS}]+\]))(?:\{{[1-9][0-9]*(?:,[0-9]*)?\}}|\+)?\Z")
 
 
 def boundary_between(before: str, after: str) -> str:
     """The cheapest look-around equal to a Unicode word boundary between two parts of a pattern."""
     if SURE_AHEAD.match(after):
         return rf"(?<!{WORD_CHAR})"
+    if SPACE_AHEAD.match(after):
+        return rf"(?= )(?<={WORD_CHAR})"
     if SURE_BEHIND.search(before) and not re.search(r"\\[xu0-9c][^\\]*\Z", before):
         return rf"(?!{WORD_CHAR})"
     return UNICODE_BOUNDARY

@@ -62,6 +62,14 @@ def test_boundary_rewrite_keeps_other_escapes():
     assert rules.with_unicode_boundaries(r"\\b") == r"\\b"
 
 
+def test_boundaries_next_to_spaces_and_accents_equal_full_ones(spark):
+    df = one_column(spark, ["é éé né nee xn[ x é. éa", " aham, aham  aham ahama", "pois né", "ção ç ão", "", None])
+    for word in (" é+", "n[ée]", " aham", "é+", "ção", " n[ée]", "é?"):
+        full = rf"(?i){rules.UNICODE_BOUNDARY}(?:{word}){rules.UNICODE_BOUNDARY}"
+        short = rules.with_unicode_boundaries(rf"(?i)\b{word}\b")
+        assert column_values(text.delete_patterns(df, "t", [short])) == column_values(text.delete_patterns(df, "t", [full]))
+
+
 def test_hash_golden(spark):
     df = spark.createDataFrame([(1, "1", ""), (None, None, None)], "n bigint, s string, e string")
     row, nul = df.select(hashing.sha_hex("n"), hashing.sha_hex("s"), hashing.sha_hex("e")).collect()
