@@ -18,16 +18,17 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarja.llm.common import whole
 from tarja.sources.tables import read_table
 
-# Labelled texts drawn for training, and the most lines a text may have to be learned from.
+# Labelled texts drawn for training, and the most lines and characters that each is learned from.
 MAX_TRAINING = 3_000
 MAX_TRAINING_LINES = 60
+MAX_TRAINING_CHARS = 20_000
 GOOD_FROM = 0.7
 
 # Kinds of bytes: letters, capitals, digits, symbols, bars, shouting, other marks. White space has none.
@@ -151,28 +152,33 @@ def trained_field(
 ) -> LineField:
     """Fit on at most ``max_training`` of the ``labels`` (``doc_id``, ``label``), chosen by a hash of the id.
 
-    Only those rows are fetched from ``texts`` (``doc_id``, ``text``); ones of more
-    than ``max_lines`` lines are left out of the fit.
+    Only those rows are fetched from ``texts`` (``doc_id``, ``text``). Of a text of more than
+    ``max_lines`` lines, a run of so many is learned from, which may begin anywhere in it.
     """
     drawn = labels.where(F.col("label").isNotNull()).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_training)
-    lines = F.length(F.regexp_replace("text", "[^\n]+", ""))
-    short = texts.where(lines < max_lines).join(F.broadcast(drawn), "doc_id").select("text", "label")
-    sample = short.orderBy("text", "label").limit(max_training).toPandas()
+    lines = F.split("text", "\n")
+    begin = F.pmod(F.xxhash64("doc_id"), F.greatest(F.size(lines) - max_lines, F.lit(0)) + 1).cast("int")
+    run = F.left(F.array_join(F.slice(lines, begin + 1, max_lines), "\n"), F.lit(MAX_TRAINING_CHARS))
+    sample = texts.join(F.broadcast(drawn), "doc_id").select(run.alias("text"), "label")
+    sample = sample.orderBy("text", "label").limit(max_training).toPandas()
     features = [line_features(t)[1] for t in sample["text"]]
     used = [i for i, f in enumerate(features) if len(f)]
     return fit_field([features[i] for i in used], sample["label"].to_numpy()[used])
 
 
 def scored(texts: DataFrame, field: LineField) -> DataFrame:
-    """Adds ``score`` to rows with a ``text``, which is dropped."""
+    """Adds ``score`` to rows with a ``text``, which is dropped. An earlier ``score`` is replaced, null texts are empty."""
+    texts = texts.drop("score")
     kept = [c for c in texts.schema if c.name != "text"]
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.drop(columns="text").assign(score=[field.score(t) for t in batch["text"]])
+            scores = pa.array([field.score(t or "") for t in batch.column("text").to_pylist()], pa.float64())
+            columns = [batch.column(c.name) for c in kept]
+            yield pa.RecordBatch.from_arrays([*columns, scores], names=[*(c.name for c in kept), "score"])
 
     schema = ", ".join([f"`{c.name}` {c.dataType.simpleString()}" for c in kept] + ["score double"])
-    return texts.mapInPandas(run, schema)
+    return texts.mapInArrow(run, schema)
 
 
 def held_out(doc_id: Column | str) -> Column:

@@ -164,9 +164,8 @@ def features() -> dict[str, Column]:
 
 def _scores(proposals: DataFrame, max_training: int, min_precision: float) -> DataFrame | None:
     """The proposals the trees select, or None where there is nothing to learn from."""
-    columns = {name: value.cast("double") for name, value in features().items()}
-    vectors = proposals.withColumns(columns).na.fill(0.0, list(columns))
-    vectors = VectorAssembler(inputCols=list(columns), outputCol="features").transform(vectors)
+    columns = list(features())
+    vectors = VectorAssembler(inputCols=columns, outputCol="features").transform(proposals.na.fill(0.0, columns))
     order = F.xxhash64("row_no", "start", "end", "kind")
     vectors = vectors.withColumn("h", order)
     training_half = F.pmod("h", F.lit(2)) == 0
@@ -210,13 +209,18 @@ def find_personal_data(
         F.sort_array(F.concat(*[_exact(k) for k in KINDS])).alias("exact"),
         F.concat(*[_proposed(k) for k in KINDS]).alias("proposed"),
     )
-    spans = staged(spans, "pii")
-    proposals = spans.select("row_no", "exact", F.explode("proposed").alias("s")).select("row_no", "exact", "s.*")
+    proposals = spans.select("row_no", "doc_id", "exact", F.posexplode_outer("proposed").alias("at", "s"))
+    proposals = proposals.select("row_no", "doc_id", "exact", "at", "s.*")
     same = F.struct("start", "kind", "end")
     other = lambda e: (e["kind"] != F.col("kind")) & (e["start"] < F.col("end")) & (e["end"] > F.col("start"))
-    proposals = proposals.withColumn("taken", F.exists("exact", other)).withColumn("label", known(same)).drop("exact")
+    proposals = proposals.withColumn("taken", F.exists("exact", other)).withColumn("label", known(same))
+    # Places and features are stored, never a value or its surroundings. A document's first row holds its exact spans.
+    measured = [value.cast("double").alias(name) for name, value in features().items()]
+    exact = F.when(F.coalesce("at", F.lit(0)) == 0, F.col("exact")).alias("exact")
+    spans = staged(proposals.select("row_no", "doc_id", exact, "start", "kind", "end", "label", *measured), "pii")
+    proposals = spans.where("kind is not null").drop("doc_id", "exact")
     chosen = _scores(proposals, max_training, min_precision)
-    rows = spans.select("row_no", "doc_id", "exact")
+    rows = spans.where("exact is not null").select("row_no", "doc_id", "exact")
     if chosen is None:
         return rows.select("doc_id", "exact", F.filter("exact", lambda s: F.lit(False)).alias("added"))
     added = chosen.where("label is null or label = 0").groupBy("row_no").agg(F.sort_array(F.collect_set(same)).alias("added"))

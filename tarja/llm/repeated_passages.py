@@ -25,6 +25,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -239,20 +240,22 @@ def repeated_spans(
     return spans
 
 
-def _remove(length: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _remove(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for doc_id, body, spans in batch.itertuples(index=False):
-                kept, end, removed = [], 0, 0
-                for first, last in [] if spans is None else sorted((s["first"], s["last"] + length) for s in spans):
+            sizes, removals, rests = [], [], []
+            for body, spans in zip(batch.column("body"), batch.column("spans"), strict=True):
+                body, kept, end, removed = body.as_py(), [], 0, 0
+                for first, last in sorted((s["first"], s["last"] + length) for s in spans.as_py() or []):
                     if first > end or not removed:
                         kept.append(body[end:first])
                         removed += 1
                     end = max(end, last)
-                rows.append((doc_id, len(body), removed, b"".join([*kept, body[end:]])))
-            frame = pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_spans", "kept"])
-            yield frame.astype({"doc_id": batch["doc_id"].dtype})
+                sizes.append(len(body))
+                removals.append(removed)
+                rests.append(b"".join([*kept, body[end:]]))
+            columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(removals, pa.int64()), pa.array(rests, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_bytes", "n_spans", "kept"])
 
     return run
 
@@ -273,7 +276,8 @@ def without_repeats(documents: DataFrame, length: int = LENGTH, **limits: int) -
     spans = repeated_spans(texts.select("text_key", "body"), length, **limits)
     spans = spans.groupBy("text_key").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
     rows = texts.join(spans, "text_key", "left").select("doc_id", "body", "spans")
-    return rows.mapInPandas(_remove(length), "doc_id long, n_bytes long, n_spans long, kept binary")
+    id_type = rows.schema["doc_id"].dataType.simpleString()
+    return rows.mapInArrow(_remove(length), f"doc_id {id_type}, n_bytes long, n_spans long, kept binary")
 
 
 def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:

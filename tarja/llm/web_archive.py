@@ -161,10 +161,10 @@ def _writer(folder: str, date: str, frame_bytes: int, bundle_bytes: int) -> Call
                 revisit = bool(r.revisit)
                 bundle.add(own, record(own, r.url, bytes(r.payload), first if revisit else None, revisit, date))
                 if bundle.written >= bundle_bytes:
-                    yield pd.DataFrame(bundle.close(), columns=columns)
+                    yield pd.DataFrame(bundle.close(), columns=columns, dtype=object)
                     bundle = None
         if bundle:
-            yield pd.DataFrame(bundle.close(), columns=columns)
+            yield pd.DataFrame(bundle.close(), columns=columns, dtype=object)
 
     return write
 
@@ -192,7 +192,9 @@ def write_archive(
     ).withColumn("content", F.sha2("payload", 256))
     first = rows.groupBy("content").agg(F.min("record_id").alias("first_id"))
     revisit = ~F.col("record_id").eqNullSafe(F.col("first_id")) & (F.octet_length("payload") >= min_revisit_bytes)
-    rows = rows.join(first, "content").select("record_id", "url", "payload", "first_id", revisit.alias("revisit"))
+    # As text, since pandas turns numbers into floating point next to nulls.
+    ids = [F.col(c).cast("string").alias(c) for c in ("record_id", "first_id")]
+    rows = rows.join(first, "content").select(*ids, "url", "payload", revisit.alias("revisit"))
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     index = rows.mapInPandas(_writer(f"{folder}/bundles", date, frame_bytes, bundle_bytes), INDEX)
     index.write.parquet(os.path.join(folder, "index"))
@@ -200,8 +202,7 @@ def write_archive(
 
 
 def _rows(records: list[tuple]) -> pd.DataFrame:
-    frame = pd.DataFrame(records, columns=[c.split()[0] for c in RECORDS.split(", ")])
-    return frame.astype({"record_id": "Int64", "refers_to": "Int64"})
+    return pd.DataFrame(records, columns=[c.split()[0] for c in RECORDS.split(", ")], dtype=object)
 
 
 def _read_bundles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
