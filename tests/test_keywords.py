@@ -7,7 +7,7 @@ import random
 import pytest
 
 from tarja.functions.keywords import keyword_pattern, replace_keywords
-from tarja.operators import names
+from tarja.operators import name_places, names
 from tests.conftest import column_values, one_column
 
 WORD = set("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789_")
@@ -153,3 +153,20 @@ def test_pattern_equals_scan_model_on_generated_cases(spark):
         got.update({r["i"]: r["t"] for r in part.collect()})
     for i, (entries, value) in enumerate(cases):
         assert got[i] == scan_model(value, entries), (entries, value)
+
+
+def test_bitmap_leaves_few_places_and_misses_none(spark):
+    entries = [f"nome{i} silva{i}" for i in range(3_000)]
+    bitmap = name_places.entry_bitmap(spark.createDataFrame([(e,) for e in entries], "key string"))
+    assert all((2, e, ", ") in name_places.places_in(f"o {e}, sim", bitmap, {}) for e in entries)
+    others = " ".join(f"outro{i} nome{i} silva" for i in range(3_000))
+    assert len(name_places.places_in(others, bitmap, {})) < 300
+
+
+def test_join_plan_masks_several_columns_and_long_texts(spark):
+    long = "ana lima, " * 20_000
+    df = spark.createDataFrame([(1, "Ana Lima e Rui", long), (2, None, "rui"), (3, "nada", "nada"), (4, "Rui", None)], "i int, a string, b string")
+    dictionary = spark.createDataFrame([("ana lima",), ("rui",)], "name string")
+    masked = names.replace_names(df, ["a", "b"], dictionary, max_pattern_entries=0)
+    expected = {(1, "_name_ e _name_", "_name_, " * 20_000), (2, None, "_name_"), (3, "nada", "nada"), (4, "_name_", None)}
+    assert set(map(tuple, masked.collect())) == expected
