@@ -46,14 +46,25 @@ def rule_match(text: Column, rule: FlagRule) -> Column:
     return text.rlike(unicode_pattern(rule.pattern))
 
 
+def rules_by_pattern(rules: list[FlagRule]) -> list[list[FlagRule]]:
+    """The rules in groups of equal patterns, so that each pattern is searched for once."""
+    groups: dict[str | None, list[FlagRule]] = {}
+    for rule in rules:
+        groups.setdefault(rule.pattern, []).append(rule)
+    return list(groups.values())
+
+
 def matched_rule_ids(text: Column, rules: list[FlagRule]) -> Column:
     """Ascending ids of the rules matching ``text``; empty when none; null for null text."""
-    usable = [r for r in rules if r.pattern is not None]
+    usable = rules_by_pattern([r for r in rules if r.pattern is not None])
     if not usable:
         return F.when(text.isNotNull(), F.array().cast("array<bigint>"))
 
-    def hits(batch: list[FlagRule]) -> Callable[[Column], Column]:
-        return lambda t: F.array_compact(F.array(*[F.when(rule_match(t, r), F.lit(r.rule_id).cast("bigint")) for r in batch]))
+    def ids(group: list[FlagRule]) -> Column:
+        return F.array(*[F.lit(r.rule_id).cast("bigint") for r in group])
+
+    def hits(batch: list[list[FlagRule]]) -> Callable[[Column], Column]:
+        return lambda t: F.flatten(F.array_compact(F.array(*[F.when(rule_match(t, group[0]), ids(group)) for group in batch])))
 
     if len(usable) <= BATCH_RULES:
         found = hits(usable)(text)
@@ -67,28 +78,23 @@ def matched_rule_ids(text: Column, rules: list[FlagRule]) -> Column:
 def rule_match_counts(df: DataFrame, rules: list[FlagRule], text: str = "text") -> DataFrame:
     """Per rule: rows whose text the rule matches, and rows with null text.
 
-    One pass per batch of rules with one conditional count per rule; the counts are
+    One pass per batch of patterns with one conditional count per pattern; the counts are
     then turned into one row per rule.
     """
     spark = df.sparkSession
-    if len(rules) > BATCH_RULES:
-        parts = [rule_match_counts(df, rules[at : at + BATCH_RULES], text) for at in range(0, len(rules), BATCH_RULES)]
-        return reduce(DataFrame.unionByName, parts)
-    if not rules:
+    groups = rules_by_pattern(rules)
+    if not groups:
         return spark.createDataFrame([], "rule_id bigint, topic string, matched_rows bigint, null_text_rows bigint")
     t = F.col(text)
-    aggs = [F.count(F.when(t.isNull(), 1)).alias("null_text")]
-    aggs += [F.count(F.when(rule_match(t, r), 1)).alias(f"r{i}") for i, r in enumerate(rules)]
-    totals = df.agg(*aggs)
-    entries = F.array(
-        *[
-            F.struct(
-                F.lit(r.rule_id).cast("bigint").alias("rule_id"),
-                F.lit(r.topic).cast("string").alias("topic"),
-                F.col(f"r{i}").cast("bigint").alias("matched_rows"),
-                F.col("null_text").cast("bigint").alias("null_text_rows"),
-            )
-            for i, r in enumerate(rules)
-        ]
-    )
-    return totals.select(F.inline(entries))
+
+    def counts(first: int) -> DataFrame:
+        batch = list(enumerate(groups))[first : first + BATCH_RULES]
+        aggs = [F.count(F.when(rule_match(t, group[0]), 1)).alias(f"r{i}") for i, group in batch]
+        totals = df.agg(F.count(F.when(t.isNull(), 1)).alias("null_text_rows"), *aggs)
+        entries = F.array(*[F.struct(F.lit(i).alias("place"), F.col(f"r{i}").alias("matched_rows")) for i, _ in batch])
+        return totals.select("null_text_rows", F.inline(entries))
+
+    per_pattern = reduce(DataFrame.unionByName, [counts(at) for at in range(0, len(groups), BATCH_RULES)])
+    listed = [(i, r.rule_id, r.topic) for i, group in enumerate(groups) for r in group]
+    listed = spark.createDataFrame(listed, "place int, rule_id bigint, topic string")
+    return listed.join(F.broadcast(per_pattern), "place").select("rule_id", "topic", "matched_rows", "null_text_rows")

@@ -123,7 +123,7 @@ def rule_flag_totals(stream: DataFrame, rule_list: list[flags.FlagRule]) -> Data
     """Running per-rule match totals, as one row of counters."""
     t = F.col("text")
     aggs = [F.count(F.when(t.isNull(), 1)).alias("null_text")]
-    aggs += [F.count(F.when(flags.rule_match(t, r), 1)).alias(f"r{i}") for i, r in enumerate(rule_list)]
+    aggs += [F.count(F.when(flags.rule_match(t, group[0]), 1)).alias(f"r{i}") for i, group in enumerate(flags.rules_by_pattern(rule_list))]
     return stream.agg(*aggs)
 
 
@@ -136,7 +136,8 @@ def rule_totals_as_rows(totals: DataFrame, rule_list: list[flags.FlagRule]) -> D
                 F.col(f"r{i}").cast("bigint").alias("matched_rows"),
                 F.col("null_text").cast("bigint").alias("null_text_rows"),
             )
-            for i, r in enumerate(rule_list)
+            for i, group in enumerate(flags.rules_by_pattern(rule_list))
+            for r in group
         ]
     )
     return totals.select(F.inline(entries))

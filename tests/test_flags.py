@@ -22,3 +22,14 @@ def test_batches_count_like_one_pass(spark, monkeypatch):
     monkeypatch.setattr(flags, "BATCH_RULES", 2)
     assert sorted(map(tuple, flags.rule_match_counts(texts, rules).collect())) == once
     assert [r[3] for r in once] == [1] * 5 and [r[2] for r in once] == [1, 0, 2, 1, 1]
+
+
+def test_rules_with_one_pattern_search_it_once(spark):
+    rules = [flags.FlagRule(i, ["a", "b", None][i % 3], f"t{i}") for i in range(300)]
+    texts = spark.createDataFrame([("a",), (None,), ("a b",)], "text string")
+    found = texts.select("text", flags.matched_rule_ids(texts["text"], rules).alias("ids"))
+    assert found._jdf.queryExecution().analyzed().toString().count("RLIKE") == 2
+    ids = {r["text"]: r["ids"] for r in found.collect()}
+    assert ids == {"a": list(range(0, 300, 3)), None: None, "a b": [i for i in range(300) if i % 3 < 2]}
+    counts = {tuple(r) for r in flags.rule_match_counts(texts, rules).collect()}
+    assert counts == {(i, f"t{i}", [2, 1, 0][i % 3], 1) for i in range(300)}
