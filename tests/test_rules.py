@@ -208,3 +208,17 @@ def test_rules_do_not_cross_line_breaks_with_dots(spark):
     # The unescaped '.' of the CPF rule takes any character but a line terminator.
     df = one_column(spark, ["123\n456\n789-09", "123x456y789-09"])
     assert column_values(df.select("i", rules.mask_documents("t").alias("t"))) == ["123\n456\n789-09", C]
+
+
+@pytest.mark.parametrize("name", [name for name, _ in rules.RULES])
+def test_rules_look_for_their_beginning_first_and_find_the_same(spark, name):
+    # Numbers made up for the test, each also in the middle of other characters.
+    numbers = ["123.456.789-09", "12345678909", "12.345.678/0001-95", "12.345.678-9", "(11) 98765-4321", "(11)3456-7890", "11 3456 7890", "01310-100", "ABC-1234", "abc1d23", "١٢٣-1234", "((12"]
+    texts = [before + number + after for number in numbers for before in ("", "a", "é", "(", "1", "_ ") for after in ("", "x", "é", ")", "2", " _")]
+    whole = rules.with_unicode_boundaries(dict(rules.RULES)[name])
+    pattern = rules.rule_pattern(name)
+    assert pattern == f"(?={rules.BEGINNINGS[name]})(?:{whole})"
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    found = df.select(F.regexp_replace("t", F.lit(whole), F.lit("#")).alias("plain"), F.regexp_replace("t", F.lit(pattern), F.lit("#")).alias("quick"))
+    assert found.where("plain like '%#%'").count() > 0
+    assert found.where("plain <> quick").count() == 0
