@@ -222,3 +222,9 @@ def test_rules_look_for_their_beginning_first_and_find_the_same(spark, name):
     found = df.select(F.regexp_replace("t", F.lit(whole), F.lit("#")).alias("plain"), F.regexp_replace("t", F.lit(pattern), F.lit("#")).alias("quick"))
     assert found.where("plain like '%#%'").count() > 0
     assert found.where("plain <> quick").count() == 0
+
+
+def test_folding_any_character_equals_plain_decomposition():
+    marked = ["a" + chr(c) + "b" for c in range(0x30000) if not 0xD800 <= c < 0xE000]
+    for value in [*marked, "".join(marked)]:
+        assert text.fold_text(value) == "".join(ch for ch in unicodedata.normalize("NFKD", value) if not unicodedata.combining(ch))
