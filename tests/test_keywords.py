@@ -170,3 +170,12 @@ def test_join_plan_masks_several_columns_and_long_texts(spark):
     masked = names.replace_names(df, ["a", "b"], dictionary, max_pattern_entries=0)
     expected = {(1, "_name_ e _name_", "_name_, " * 20_000), (2, None, "_name_"), (3, "nada", "nada"), (4, "_name_", None)}
     assert set(map(tuple, masked.collect())) == expected
+
+
+def test_each_spelling_of_a_name_is_folded_once(spark):
+    harvested = spark.createDataFrame([("José",), ("José",), ("JOSÉ",), ("",)], "name string")
+    dictionary = names.build_name_dictionary(spark, harvested=harvested)
+    assert [r[0] for r in dictionary.collect()] == ["jose"]
+    plan = dictionary._jdf.queryExecution().executedPlan().toString()
+    # Nodes stand above what they read, so the names are grouped before Python folds them.
+    assert plan.rindex("HashAggregate") > plan.rindex("ArrowEvalPython")
