@@ -223,3 +223,23 @@ def test_stored_recipes_write_where_their_paths_say(spark, scratch_dir):
     # The later recipe replaced the earlier one's output, and the failing ones wrote nothing.
     assert spark.read.option("header", True).csv(os.path.join(scratch_dir, folder)).columns == ["text"]
     assert os.listdir(scratch_dir) == ["a"]
+
+
+def test_stored_recipes_that_list_the_same_names_build_one_dictionary(spark, scratch_dir, monkeypatch):
+    from tarja.plans import stored_recipes
+
+    built = []
+    resolve = stored_recipes.resolve_dictionary
+    monkeypatch.setattr(stored_recipes, "resolve_dictionary", lambda names: built.append(1) or resolve(names))
+
+    def body(columns, extra_names, **steps):
+        names = {"columns": columns, "most_frequent": 0, "extra_names": extra_names}
+        return json.dumps({"path": "out", "export": {"columns": ["a", "b"]}, "anonymizer": {"steps": {"remove_names": names, **steps}}})
+
+    bodies = [body(["a"], ["ana"]), body(["b"], ["ana"]), body(["a"], ["ana"], hash_columns={"columns": ["b"]}), body(["a"], ["rui"])]
+    recipes = spark.createDataFrame(list(enumerate(bodies)), "recipe_id bigint, body string")
+    table = spark.createDataFrame([("Ana e Rui", "Ana")], "a string, b string")
+    runs = stored_recipes.run_valid_recipes(recipes, table, None, scratch_dir).collect()
+    assert len(built) == 2
+    rows = [tuple(spark.read.options(header=True, sep=";").csv(os.path.join(scratch_dir, r["export_path"])).first()) for r in runs]
+    assert rows == [("_name_ e Rui", "Ana"), ("Ana e Rui", "_name_"), ("_name_ e Rui", hashlib.sha256(b"Ana").hexdigest()), ("Ana e _name_", "Ana")]
