@@ -6,8 +6,11 @@ import os
 
 import pytest
 
-from tarja.operators.columns import lowercase_columns, preview, select_export_columns
+from tarja.functions.rules import RULES, mask_all
+from tarja.functions.text import filter_empty
+from tarja.operators.columns import computed_once, lowercase_columns, preview, select_export_columns
 from tarja.operators.names import build_name_dictionary, mask_names
+from tarja.plans.dialogues import build_conversation_documents
 from tarja.sources import sinks
 from tests.conftest import column_values, one_column
 
@@ -45,6 +48,20 @@ def test_export_projection_skips_absent_names(spark):
     assert select_export_columns(df, ["B", "a", "b"]).columns == ["b", "a", "P_YEAR"]
 
 
+def test_masks_run_once_before_a_filter_on_their_result(spark):
+    df = one_column(spark, ["meu cpf 123.456.789-09", " ", None])  # a made-up number
+    masked = computed_once(df.withColumn("t", mask_all("t")), "t").where(filter_empty("t"))
+    plan = masked._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace") == len(RULES)
+    assert column_values(masked) == ["meu cpf _confidential_"]
+
+
+@pytest.mark.parametrize("job", [build_conversation_documents])
+def test_jobs_do_not_mask_again_to_filter(spark, data_root, job):
+    plan = job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Filter" in line and "regexp_replace" in line]
+
+
 def test_preview_in_a_defined_order(spark):
     rows = preview(_sentences(spark), ["indices_id"], 2).collect()
     assert [r["indices_id"] for r in rows] == ["0", "1"]
