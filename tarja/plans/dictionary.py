@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tarja.functions import rules
 from tarja.functions.text import fold_accents
 from tarja.operators import misspelled, names, tagger
+from tarja.operators.columns import computed_once
 from tarja.operators.quality import approx_distinct_client_names as approx_distinct
 from tarja.session import spread
 from tarja.sources.tables import read_name_frequencies, read_table, table_path
@@ -131,7 +132,7 @@ def unmasked_client_names(spark: SparkSession, base_dir: str) -> DataFrame:
     leaks = masked.where(F.col("client_name").isNotNull()).select(
         "id_unico", F.array_sort(F.array_intersect(name_words, text_words)).alias("leaked_words")
     )
-    return leaks.where(F.size("leaked_words") > 0)
+    return computed_once(leaks, "leaked_words").where(F.size("leaked_words") > 0)
 
 
 def client_names_per_month(spark: SparkSession, base_dir: str) -> DataFrame:

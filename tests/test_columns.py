@@ -11,6 +11,7 @@ from tarja.functions.text import filter_empty
 from tarja.operators.columns import computed_once, lowercase_columns, preview, select_export_columns
 from tarja.operators.names import build_name_dictionary, mask_names
 from tarja.plans.dialogues import build_conversation_documents
+from tarja.plans.dictionary import unmasked_client_names
 from tarja.sources import sinks
 from tests.conftest import column_values, one_column
 
@@ -56,7 +57,7 @@ def test_masks_run_once_before_a_filter_on_their_result(spark):
     assert column_values(masked) == ["meu cpf _confidential_"]
 
 
-@pytest.mark.parametrize("job", [build_conversation_documents])
+@pytest.mark.parametrize("job", [build_conversation_documents, unmasked_client_names])
 def test_jobs_do_not_mask_again_to_filter(spark, data_root, job):
     plan = job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
     assert not [line for line in plan.splitlines() if "Filter" in line and "regexp_replace" in line]
