recurring_topic_sequences: stop looking for a topic once one of its patterns is found

Symptom: finding each line's topics took nearly all of the query's CPU time, and the time grew with lines times rules.
Evidence: on 605,332 lines and 175 enabled rules, 263 of about 280 JVM CPU seconds went into the stage that searches the patterns. Every pattern was searched for in every line, although most rules share a few topics and one match settles a topic.
Fix: matched_rule_ids can now give each id once; patterns that stand for the same ids are then searched for only until one is found. The flags per line still list every matching rule.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4016 -> 958 s, shuffle 0.64 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.31 GB, longest task 319 -> 97 s, peak JVM execution memory of a task 91 -> 88 MB; at 6 GB of input CPU 21989 -> 4219 s, shuffle 6.50 -> 6.50 GB, spill 0.00 -> 0.00 GB, read 8.74 -> 8.74 GB, longest task 529 -> 126 s, peak JVM execution memory of a task 348 -> 342 MB; with hot keys, at 1 GB of input CPU 4642 -> 1010 s, shuffle 0.64 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.31 GB, longest task 378 -> 110 s, peak JVM execution memory of a task 92 -> 89 MB.

@@ -54,8 +54,12 @@ def rules_by_pattern(rules: list[FlagRule]) -> list[list[FlagRule]]:
     return list(groups.values())
 
 
-def matched_rule_ids(text: Column, rules: list[FlagRule]) -> Column:
-    """Ascending ids of the rules matching ``text``; empty when none; null for null text."""
+def matched_rule_ids(text: Column, rules: list[FlagRule], distinct: bool = False) -> Column:
+    """Ascending ids of the rules matching ``text``; empty when none; null for null text.
+
+    An id that several rules share comes once for each that matches. With ``distinct`` it comes once,
+    and patterns that give the same ids are searched for only until one is found.
+    """
     usable = rules_by_pattern([r for r in rules if r.pattern is not None])
     if not usable:
         return F.when(text.isNotNull(), F.array().cast("array<bigint>"))
@@ -63,8 +67,20 @@ def matched_rule_ids(text: Column, rules: list[FlagRule]) -> Column:
     def ids(group: list[FlagRule]) -> Column:
         return F.array(*[F.lit(r.rule_id).cast("bigint") for r in group])
 
+    def alternatives(batch: list[list[FlagRule]]) -> list[list[list[FlagRule]]]:
+        if not distinct:
+            return [[group] for group in batch]
+        same_ids: dict[frozenset[int], list[list[FlagRule]]] = {}
+        for group in batch:
+            same_ids.setdefault(frozenset(r.rule_id for r in group), []).append(group)
+        return list(same_ids.values())
+
     def hits(batch: list[list[FlagRule]]) -> Callable[[Column], Column]:
-        return lambda t: F.flatten(F.array_compact(F.array(*[F.when(rule_match(t, group[0]), ids(group)) for group in batch])))
+        def found(t: Column) -> Column:
+            first = [F.coalesce(*[F.when(rule_match(t, g[0]), ids(g)) for g in groups]) for groups in alternatives(batch)]
+            return F.flatten(F.array_compact(F.array(*first)))
+
+        return found
 
     if len(usable) <= BATCH_RULES:
         found = hits(usable)(text)
@@ -72,7 +88,7 @@ def matched_rule_ids(text: Column, rules: list[FlagRule]) -> Column:
         # Inside a lambda, generated code stays within what the JVM takes as one method.
         batches = [usable[at : at + BATCH_RULES] for at in range(0, len(usable), BATCH_RULES)]
         found = F.flatten(F.concat(*[F.transform(F.array(text), hits(batch)) for batch in batches]))
-    return F.when(text.isNotNull(), F.array_sort(found))
+    return F.when(text.isNotNull(), F.array_sort(F.array_distinct(found) if distinct else found))
 
 
 def rule_match_counts(df: DataFrame, rules: list[FlagRule], text: str = "text") -> DataFrame:

@@ -21,7 +21,7 @@ def topics_coming_up(lines: DataFrame, rules: list[FlagRule], topics: list[str])
     A topic comes up where the line before lacks it. A group is one call, so its size is bounded.
     """
     numbered = [replace(rule, rule_id=topics.index(rule.topic)) for rule in rules]
-    found = F.array_distinct(F.coalesce(matched_rule_ids(F.col("text"), numbered), F.array().cast("array<bigint>")))
+    found = F.coalesce(matched_rule_ids(F.col("text"), numbered, distinct=True), F.array().cast("array<bigint>"))
     rows = lines.select("file", "message_order", found.alias("found"))
     line = F.array_distinct(F.flatten(F.collect_set("found"))).alias("found")
     calls = rows.groupBy("file", "message_order").agg(line).groupBy("file")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from tarja.operators import flags
 
 
@@ -33,3 +35,21 @@ def test_rules_with_one_pattern_search_it_once(spark):
     assert ids == {"a": list(range(0, 300, 3)), None: None, "a b": [i for i in range(300) if i % 3 < 2]}
     counts = {tuple(r) for r in flags.rule_match_counts(texts, rules).collect()}
     assert counts == {(i, f"t{i}", [2, 1, 0][i % 3], 1) for i in range(300)}
+
+
+def test_rules_that_share_an_id_are_alternatives(spark):
+    rules = [flags.FlagRule(i, p, "t") for i, p in [(2, "a"), (1, "b"), (2, "c"), (1, "a"), (2, "d"), (3, None), (2, "d")]]
+    texts = spark.createDataFrame([("a",), (None,), ("",), ("b",), ("b c",), ("c d",)], "text string")
+    each, once = flags.matched_rule_ids(texts["text"], rules), flags.matched_rule_ids(texts["text"], rules, distinct=True)
+    found = {r["text"]: (r["each"], r["once"]) for r in texts.select("text", each.alias("each"), once.alias("once")).collect()}
+    assert found == {
+        "a": ([1, 2], [1, 2]),
+        None: (None, None),
+        "": ([], []),
+        "b": ([1], [1]),
+        "b c": ([1, 2], [1, 2]),
+        "c d": ([2, 2, 2], [2]),
+    }
+    # Patterns c and d both stand for the id 2 alone, so one search covers them and ends at the first that is found.
+    plan = texts.select(once)._jdf.queryExecution().analyzed().toString()
+    assert re.search(r"coalesce\(CASE WHEN RLIKE\(text#\d+, \(\?Ud\)c\) .*? END, CASE WHEN RLIKE\(text#\d+, \(\?Ud\)d\)", plan)
