contains_pattern_flags: search for a pattern only in texts that hold the plain text it needs

Symptom: flagging lines took nearly all of its CPU time in regular expressions, and the time grew with lines times rules.
Evidence: on 605,332 lines and 175 enabled rules the one stage that searches used 315 JVM CPU seconds. Each pattern was run over each whole text, although most patterns need a word or a character that most texts lack.
Fix: matched_rule_ids first looks for the longest plain text that a pattern cannot match without, and runs the pattern only where it is found. For patterns that ignore case it looks in the text in lower case, made once per line. Patterns with groups or alternatives are searched as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3979 -> 2217 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 361 -> 222 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 22209 -> 11745 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.72 -> 2.72 GB, longest task 582 -> 306 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 4093 -> 2067 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 365 -> 189 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -9,6 +9,7 @@ classes and LF-only line ends.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
@@ -21,6 +22,16 @@ from tarja.functions.text import invalid_patterns, unicode_pattern
 # Rules that one expression or one pass over the texts holds.
 BATCH_RULES = 500
 
+# What a pattern without groups and alternatives is made of. A run is plain text that cannot be left out.
+PATTERN_PART = re.compile(
+    r"""(?P<run>[^\\\[\](){}|?*+^$.]+)(?![?*{])
+    | [^\\\[\](){}|?*+^$.]                           # a plain character that may be left out
+    | \\(?:[bBdDsSwW]|[^A-Za-z0-9])                   # a class or a quoted character
+    | \[(?:[^\\\[\]&]|\\(?:[dDsSwW]|[^A-Za-z0-9]))+\]
+    | [?*+^$.] | \{[0-9]+,?[0-9]*\}""",
+    re.VERBOSE,
+)
+
 
 @dataclass(frozen=True)
 class FlagRule:
@@ -46,6 +57,22 @@ def rule_match(text: Column, rule: FlagRule) -> Column:
     return text.rlike(unicode_pattern(rule.pattern))
 
 
+def needed_text(pattern: str) -> str:
+    """The longest plain text known to be in every match of ``pattern``; '' if none is.
+
+    For a pattern that begins with ``(?i)`` it is in the lower-cased match.
+    """
+    body = pattern.removeprefix("(?i)")
+    parts = list(PATTERN_PART.finditer(body))
+    if "".join(part[0] for part in parts) != body:
+        return ""
+    runs = [part["run"] or "" for part in parts]
+    if body != pattern:
+        # Without case, i, k and s also match letters outside ASCII, not all of which lower-case to them.
+        runs = [piece for run in runs for piece in re.split(r"[iks]|[^ -~]", run.lower())]
+    return max(runs, key=len, default="")
+
+
 def rules_by_pattern(rules: list[FlagRule]) -> list[list[FlagRule]]:
     """The rules in groups of equal patterns, so that each pattern is searched for once."""
     groups: dict[str | None, list[FlagRule]] = {}
@@ -76,18 +103,23 @@ def matched_rule_ids(text: Column, rules: list[FlagRule], distinct: bool = False
         return list(same_ids.values())
 
     def hits(batch: list[list[FlagRule]]) -> Callable[[Column], Column]:
-        def found(t: Column) -> Column:
-            first = [F.coalesce(*[F.when(rule_match(t, g[0]), ids(g)) for g in groups]) for groups in alternatives(batch)]
+        def matches(forms: Column, rule: FlagRule) -> Column:
+            # Plain text is found much faster than a pattern, and most texts lack what a pattern needs.
+            form = forms["lower"] if rule.pattern.startswith("(?i)") else forms["text"]
+            needed = needed_text(rule.pattern)
+            match = rule_match(forms["text"], rule)
+            return form.contains(needed) & match if needed else match
+
+        def found(forms: Column) -> Column:
+            first = [F.coalesce(*[F.when(matches(forms, g[0]), ids(g)) for g in groups]) for groups in alternatives(batch)]
             return F.flatten(F.array_compact(F.array(*first)))
 
         return found
 
-    if len(usable) <= BATCH_RULES:
-        found = hits(usable)(text)
-    else:
-        # Inside a lambda, generated code stays within what the JVM takes as one method.
-        batches = [usable[at : at + BATCH_RULES] for at in range(0, len(usable), BATCH_RULES)]
-        found = F.flatten(F.concat(*[F.transform(F.array(text), hits(batch)) for batch in batches]))
+    # Inside a lambda, the text is lower-cased once for all rules, and generated code stays within what the JVM takes as one method.
+    forms = F.array(F.struct(text.alias("text"), F.lower(text).alias("lower")))
+    batches = [usable[at : at + BATCH_RULES] for at in range(0, len(usable), BATCH_RULES)]
+    found = F.flatten(F.concat(*[F.transform(forms, hits(batch)) for batch in batches]))
     return F.when(text.isNotNull(), F.array_sort(F.array_distinct(found) if distinct else found))
 
 

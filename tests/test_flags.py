@@ -52,4 +52,23 @@ def test_rules_that_share_an_id_are_alternatives(spark):
     }
     # Patterns c and d both stand for the id 2 alone, so one search covers them and ends at the first that is found.
     plan = texts.select(once)._jdf.queryExecution().analyzed().toString()
-    assert re.search(r"coalesce\(CASE WHEN RLIKE\(text#\d+, \(\?Ud\)c\) .*? END, CASE WHEN RLIKE\(text#\d+, \(\?Ud\)d\)", plan)
+    assert re.search(r"coalesce\(CASE WHEN [^()]*\([^()]*\([^()]*\) AND RLIKE\([^()]*, \(\?Ud\)c\)\) THEN array\(cast\(2 as bigint\)\) END, CASE", plan)
+
+
+def test_text_that_a_pattern_needs():
+    needed = {
+        "mas": "mas", r"\bjás?\b": "já", r"https?://\S+": "http", r"[\w.]+@[\w.]+": "@", r"(?i)\bResto\b": "re", "ab{0}c{2}": "a",
+        "": "", "^$": "", r"\d{4,}": "", "a|b": "", "(ab)?": "", r"\Qa+\E": "", r"\x41": "", "[a&&b]c": "", "[a[b]c]d": "", "(?x)a b": "", "(?i)kÉ": "",
+    }
+    assert {p: flags.needed_text(p) for p in needed} == needed
+
+
+def test_flags_equal_a_plain_search(spark):
+    patterns = ["(?i)disk", r"(?i)\bmisto\b", "(?i)ação", "mas", r"\bjás?\b", r"[\w.]+@[\w.]+", "ab?c", "^$", "", "(?i)x{0}y", "a\U0001f600"]
+    # Made-up texts: dotless and dotted i, long s and the Kelvin sign match i, s and k when case is ignored.
+    texts = ["DISK", "d\u0131\u017f\u212a", "D\u0130sk", "m\u0130\u017fto", "um MISTO", "mistos", "AÇÃO", "ac\u0327a\u0303o", "Mas", "mas", "já", "jás", "jást", "a.b@c", "@", "ac", "abbc", "", " ", "Y", "a\U0001f600", None]
+    rules = [flags.FlagRule(i, p, "t") for i, p in enumerate(patterns)]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    plain = [flags.rule_match(df["text"], rule).alias(str(rule.rule_id)) for rule in rules]
+    for row in df.select(flags.matched_rule_ids(df["text"], rules).alias("ids"), "text", *plain).collect():
+        assert row["ids"] == (None if row["text"] is None else [r.rule_id for r in rules if row[str(r.rule_id)]]), row["text"]
