contains_pattern_flags: build the expression for the rules with fewer steps

Symptom: looking for the plain text that a pattern needs made the expression for many rules slower to build.
Evidence: building it for 50 rules took 2.0 s, as the two forms of the text were named anew for each rule and each single pattern was wrapped as if it had alternatives.
Fix: the forms are named once per batch of rules, and only patterns with alternatives are wrapped. What is searched stays the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3979 -> 2217 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 361 -> 222 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 22209 -> 11745 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.72 -> 2.72 GB, longest task 582 -> 306 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 4093 -> 2067 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 365 -> 189 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -103,16 +103,17 @@ def matched_rule_ids(text: Column, rules: list[FlagRule], distinct: bool = False
         return list(same_ids.values())
 
     def hits(batch: list[list[FlagRule]]) -> Callable[[Column], Column]:
-        def matches(forms: Column, rule: FlagRule) -> Column:
-            # Plain text is found much faster than a pattern, and most texts lack what a pattern needs.
-            form = forms["lower"] if rule.pattern.startswith("(?i)") else forms["text"]
-            needed = needed_text(rule.pattern)
-            match = rule_match(forms["text"], rule)
-            return form.contains(needed) & match if needed else match
-
         def found(forms: Column) -> Column:
-            first = [F.coalesce(*[F.when(matches(forms, g[0]), ids(g)) for g in groups]) for groups in alternatives(batch)]
-            return F.flatten(F.array_compact(F.array(*first)))
+            text, lower = forms["text"], forms["lower"]
+
+            def match(rule: FlagRule) -> Column:
+                # Plain text is found much faster than a pattern, and most texts lack what a pattern needs.
+                needed = needed_text(rule.pattern)
+                form = lower if rule.pattern.startswith("(?i)") else text
+                return form.contains(needed) & rule_match(text, rule) if needed else rule_match(text, rule)
+
+            each = [[F.when(match(g[0]), ids(g)) for g in groups] for groups in alternatives(batch)]
+            return F.flatten(F.array_compact(F.array(*[F.coalesce(*some) if len(some) > 1 else some[0] for some in each])))
 
         return found
 
